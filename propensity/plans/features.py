@@ -118,6 +118,16 @@ def features(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(_cur(spark, root))
 
 
+def materialized_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table checkpointed to the shared checkpoint folder, for jobs
+    that read it several times (lineage cut once instead of re-running the
+    version merges and rollups per use)."""
+    from propensity.session import work_dir
+
+    work_dir(spark)
+    return features(spark, root).checkpoint()
+
+
 def upsert_teachers_view(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(read_table(spark, root, "teachers"), "teacher_id")
 

@@ -55,3 +55,32 @@ def cohort_engagement_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     return engagement_by_segment(features(spark, root))
+
+
+def approx_distinct_students_by_state(cur: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null student_id per teacher state key (null state
+    its own row), from HyperLogLog sketches.
+
+    Sketches are built per teacher first (map-side, so the bulk-upload
+    teacher's rows never meet in one task), joined to the one-row-per-teacher
+    table, and unioned per state. A sketch is a few kilobytes whatever the
+    number of students; they can be stored and unioned later across exports.
+    With lg_k = 14 the relative standard error is about 0.8 %, and small
+    counts are held exactly by the sketch's list mode.
+    """
+    from propensity.functions.text import state_key
+
+    per_teacher = (cur["students"].where(F.col("teacher_id").isNotNull() & F.col("student_id").isNotNull())
+                   .groupBy("teacher_id").agg(F.hll_sketch_agg("student_id", lg_k).alias("_sk")))
+    teachers = cur["teachers"].select("teacher_id", state_key("state").alias("state"))
+    joined = teachers.join(per_teacher, "teacher_id", "left")
+    return joined.groupBy("state").agg(F.hll_union_agg("_sk", True).alias("_sk")).select(
+        "state", F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("bigint").alias("n_students_approx"))
+
+
+def approx_distinct_students_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct students registered per state, for dashboards."""
+    from propensity.operators.versions import latest_versions
+    from propensity.sources.tables import KEYS, read_registry
+    cur = {n: latest_versions(df, KEYS[n]) for n, df in read_registry(spark, root).items()}
+    return approx_distinct_students_by_state(cur)

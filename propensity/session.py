@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -15,16 +16,20 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a path
     every executor can reach, e.g. HDFS or an object store). Only when the
-    session does not name one (local runs, tests) is a fresh temporary folder
-    created and recorded in the session, so later calls agree.
+    session does not name one (local runs) is a folder under the local
+    temporary directory used and recorded in the session, so later calls
+    agree. Job outputs under it are keyed by content or by a fresh run id, so
+    runs never overwrite each other.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="propensity-")
+        path = os.path.join(tempfile.gettempdir(), "propensity-work")
+        os.makedirs(path, exist_ok=True)
         spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
