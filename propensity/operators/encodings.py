@@ -50,7 +50,11 @@ def attach_state_encodings(df: DataFrame, key: str = "state") -> DataFrame:
     defaults 0, the overall engaged mean, 0 and 0; unseen states would too.
     The overall mean is one row by construction, so broadcasting it is safe.
     """
-    totals = state_totals(df, key)
+    return attach_from_totals(df, state_totals(df, key), key)
+
+
+def attach_from_totals(df: DataFrame, totals: DataFrame, key: str = "state") -> DataFrame:
+    """Append the four encodings from per-state totals (as ``state_totals``)."""
     lookup = state_lookup(totals, key)
     overall = F.broadcast(overall_rate(totals))
     out = df.join(lookup, key, "left").crossJoin(overall)

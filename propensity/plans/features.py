@@ -88,8 +88,9 @@ def labelled_counts(cur: dict[str, DataFrame]) -> DataFrame:
     return fill_counts(child_counts(cur)).withColumn("engaged", engagement_label())
 
 
-def feature_table(cur: dict[str, DataFrame]) -> DataFrame:
-    """One row per current teacher with the columns of ``FEATURE_COLUMNS``."""
+def base_features(cur: dict[str, DataFrame]) -> DataFrame:
+    """Per current teacher: every feature that depends on that teacher alone
+    (counts, label, dates, flags, state key) - all but the state encodings."""
     teachers = cur["teachers"].select("teacher_id", "state", "city", "registered_raw", "born_raw")
     base = attach_rollups(
         teachers,
@@ -97,7 +98,12 @@ def feature_table(cur: dict[str, DataFrame]) -> DataFrame:
     )
     base = fill_counts(base).withColumn("engaged", engagement_label())
     base = presence_flags(temporal_features(base)).withColumn("state", state_key("state"))
-    out = attach_state_encodings(base)
+    return base.select(*[c for c in FEATURE_COLUMNS if c in base.columns])
+
+
+def feature_table(cur: dict[str, DataFrame]) -> DataFrame:
+    """One row per current teacher with the columns of ``FEATURE_COLUMNS``."""
+    out = attach_state_encodings(base_features(cur))
     return out.select(*[c for c in FEATURE_COLUMNS if c in out.columns])
 
 

@@ -115,7 +115,14 @@ class Run:
                 scaled = PR.standard_scale(imputed, self.scaling(), kept)
                 return scaled.join(self.split().select("teacher_id", "split", "fold"), "teacher_id").select(
                     "teacher_id", "label", "split", "fold", *kept)
-            self._prepared = self._stored("prepared", build).cache()
+            stored = self._stored("prepared", build)
+            # A small matrix reads back as one or two files; spread it over the
+            # cluster's cores so each fit's passes run in parallel. Large inputs
+            # already have at least that many splits and are left as they are.
+            cores = self.spark.sparkContext.defaultParallelism
+            if stored.rdd.getNumPartitions() < cores:
+                stored = stored.repartition(cores, "teacher_id")
+            self._prepared = stored.cache()
         return self._prepared
 
     def rows(self, split: str) -> DataFrame:
@@ -540,3 +547,27 @@ def batch_scoring(spark: SparkSession, run: Run, model_path: str | None = None)
 def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Engagement probability and class of every current teacher."""
     return batch_scoring(spark, run_for(spark, root))
+
+
+def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None = None) -> DataFrame:
+    """Whole run: ingest the export files, build features from the registry
+    tables, compare and tune the models, evaluate the ensemble and the final
+    model on test, and write the result tables; returns the run report."""
+    from propensity.plans.ingest import ingest_exports
+    from propensity.sources.store import replace_table
+    from propensity.sources.tables import read_table
+
+    out = results_dir or job_dir(spark, "engagement_model_run", fresh=True)
+    ingest_exports(spark, read_table(spark, root, "export_files"), f"{out}/ingested")
+    run = run_for(spark, root)
+    replace_table(spark, select_model(run), f"{out}/selection")
+    replace_table(spark, run.leaderboard(), f"{out}/leaderboard")
+    replace_table(spark, evaluate_final_model(run), f"{out}/test_confusion")
+    replace_table(spark, run.test_scores(), f"{out}/test_scores")
+    replace_table(spark, MX.roc_curve(run.test_scores()), f"{out}/roc_curve")
+    replace_table(spark, run.importances(), f"{out}/importances")
+    return replace_table(spark, run_report(run), f"{out}/report")
+
+
+def engagement_model_run_job(spark: SparkSession, root: str) -> DataFrame:
+    return engagement_model_run(spark, root)
