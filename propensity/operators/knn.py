@@ -65,11 +65,13 @@ def _candidates(train: DataFrame, query: DataFrame, cols: list[str], k: int,
     bt = max(1, math.ceil(n_train / train_block))
     bq = max(1, math.ceil(n_query / query_block))
     key = key or []
-    t = train.select(*key, "teacher_id", "label", *cols).withColumns({
+    # Fresh aliases: both sides usually come from one cached table, and the
+    # co-grouped plan must not see the same attributes on both sides.
+    t = train.select(*[F.col(c).alias(c) for c in [*key, "teacher_id", "label", *cols]]).withColumns({
         "_tb": F.pmod(F.xxhash64("teacher_id"), F.lit(bt)).cast("int"),
         "_qb": F.explode(F.sequence(F.lit(0), F.lit(bq - 1))),
     })
-    q = query.select(*key, "teacher_id", *cols).withColumns({
+    q = query.select(*[F.col(c).alias(c) for c in [*key, "teacher_id", *cols]]).withColumns({
         "_qb": F.pmod(F.xxhash64("teacher_id"), F.lit(bq)).cast("int"),
         "_tb": F.explode(F.sequence(F.lit(0), F.lit(bt - 1))),
     })

@@ -102,8 +102,18 @@ def base_features(cur: dict[str, DataFrame]) -> DataFrame:
 
 
 def feature_table(cur: dict[str, DataFrame]) -> DataFrame:
-    """One row per current teacher with the columns of ``FEATURE_COLUMNS``."""
-    out = attach_state_encodings(base_features(cur))
+    """One row per current teacher with the columns of ``FEATURE_COLUMNS``.
+
+    The per-teacher base is read twice (per-state totals and the join back).
+    It is checkpointed once to the shared checkpoint folder, so the raw
+    tables are scanned, merged and rolled up once instead of once per use;
+    the checkpoint holds one row per teacher, far less than the child tables.
+    """
+    from propensity.session import work_dir
+
+    base = base_features(cur)
+    work_dir(base.sparkSession)
+    out = attach_state_encodings(base.checkpoint())
     return out.select(*[c for c in FEATURE_COLUMNS if c in out.columns])
 
 

@@ -124,10 +124,11 @@ def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def validate_sources_job(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
-    """Run the quality checks; when ``report_dir`` is given, write the report there."""
+    """Run the quality checks and write the report (to ``report_dir``, else to a
+    fresh folder of the work area, since input folders may be read-only)."""
+    from propensity.session import job_dir
+    from propensity.sources.store import replace_table
+
     raw = {n: read_table(spark, root, n) for n in ("teachers", "schools", "students")}
-    report = validate_sources(raw)
-    if report_dir:
-        report.coalesce(1).write.mode("errorifexists").parquet(report_dir)
-        return spark.read.parquet(report_dir)
-    return report
+    report = validate_sources(raw).coalesce(1)
+    return replace_table(spark, report, report_dir or job_dir(spark, "validate_sources", fresh=True))
