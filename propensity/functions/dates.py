@@ -18,17 +18,25 @@ MAX_EPOCH_MS = 9223372036854
 DOTNET_DATE = r"/Date\(([0-9]+)\)/"
 
 
-def dotnet_millis(raw: Column | str) -> Column:
-    """Milliseconds since the epoch held in a '/Date(<ms>)/' value, else null."""
+# Lenient form: an optional sign and an optional '+hhmm' / '-hhmm' offset,
+# which (as in the serialiser that writes them) does not move the instant.
+DOTNET_DATE_LENIENT = r"/Date\((-?[0-9]+)(?:[+-][0-9]{4})?\)/"
+
+
+def dotnet_millis(raw: Column | str, lenient: bool = False) -> Column:
+    """Milliseconds since the epoch held in a '/Date(<ms>)/' value, else null.
+
+    By default only unsigned digits parse, so births before 1970 and values
+    with an offset give null; ``lenient=True`` accepts both."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    digits = F.regexp_extract(raw, DOTNET_DATE, 1)
+    digits = F.regexp_extract(raw, DOTNET_DATE_LENIENT if lenient else DOTNET_DATE, 1)
     ms = F.when(digits != "", digits).try_cast("bigint")
-    return F.when(ms <= MAX_EPOCH_MS, ms)
+    return F.when(F.abs(ms) <= MAX_EPOCH_MS, ms) if lenient else F.when(ms <= MAX_EPOCH_MS, ms)
 
 
-def dotnet_timestamp(raw: Column | str) -> Column:
+def dotnet_timestamp(raw: Column | str, lenient: bool = False) -> Column:
     """Parse '/Date(<ms>)/' into a zone-less UTC timestamp; malformed -> null."""
-    ms = dotnet_millis(raw)
+    ms = dotnet_millis(raw, lenient)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MILLISECOND", ms, epoch)
 

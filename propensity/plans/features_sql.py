@@ -189,3 +189,15 @@ UNION ALL SELECT 'students', 'superseded', (SELECT count(*) FROM dst d WHERE d.e
 UNION ALL SELECT 'students', 'null_teacher', (SELECT count(*) FROM cst WHERE teacher_id IS NULL)
 UNION ALL SELECT 'students', 'orphan_teacher', (SELECT count(*) FROM cst WHERE teacher_id IS NOT NULL
     AND teacher_id NOT IN (SELECT teacher_id FROM ct))""")
+
+ENGAGEMENT_FUNNEL_SQL = _q("""
+SELECT state, count(*) AS n_teachers,
+  count(*) FILTER (WHERE n_schools > 0) AS n_with_school,
+  count(*) FILTER (WHERE n_students > 0) AS n_with_student,
+  count(*) FILTER (WHERE n_schools_done + n_students_done > 0) AS n_with_completion,
+  count(*) FILTER (WHERE engaged = 1) AS n_engaged,
+  count(*) FILTER (WHERE n_schools > 0) / count(*) AS share_with_school,
+  count(*) FILTER (WHERE n_students > 0) / count(*) AS share_with_student,
+  count(*) FILTER (WHERE n_schools_done + n_students_done > 0) / count(*) AS share_with_completion,
+  count(*) FILTER (WHERE engaged = 1) / count(*) AS share_engaged
+FROM feat GROUP BY state""")

@@ -45,6 +45,27 @@ def engagement_by_segment(feat: DataFrame) -> DataFrame:
     )
 
 
+def engagement_funnel(feat: DataFrame) -> DataFrame:
+    """Per state key (null its own row): how far teachers got - registered,
+    registered a school, registered a student, completed at least one
+    registration, engaged - with each step's share of the state's teachers."""
+    steps = {
+        "n_with_school": F.col("n_schools") > 0,
+        "n_with_student": F.col("n_students") > 0,
+        "n_with_completion": (F.col("n_schools_done") + F.col("n_students_done")) > 0,
+        "n_engaged": F.col("engaged") == 1,
+    }
+    agg = feat.groupBy("state").agg(F.count(F.lit(1)).alias("n_teachers"),
+                                    *[F.count_if(c).alias(n) for n, c in steps.items()])
+    return agg.select("state", "n_teachers", *steps,
+                      *[(F.col(n) / F.col("n_teachers")).alias(n.replace("n_", "share_", 1)) for n in steps])
+
+
+def engagement_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: teachers reaching each registration step, and their shares."""
+    return engagement_funnel(features(spark, root))
+
+
 def state_engagement_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return state_engagement_summary(features(spark, root))
 

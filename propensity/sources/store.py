@@ -105,6 +105,18 @@ class VersionedTable:
         self._fs.create_exclusive(f"_commits/{version:06d}.json", json.dumps(record, default=str))
         return version
 
+    def commit_partitioned(self, df: DataFrame, column: str, batches: Iterable = (), **info) -> int:
+        """As ``commit``, with the version's files partitioned by ``column``
+        (readers then prune partitions on filters of that column)."""
+        prev = self.latest_commit()
+        version = (prev["version"] if prev else 0) + 1
+        rel = f"v={version:06d}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}")
+        done = (list(prev["batches"]) if prev else []) + [b for b in batches]
+        record = {"version": version, "path": rel, "batches": done, **info}
+        self._fs.create_exclusive(f"_commits/{version:06d}.json", json.dumps(record, default=str))
+        return version
+
     def apply_batches(
         self,
         batches: Iterable[tuple[object, Callable[[], DataFrame]]],

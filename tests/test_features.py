@@ -35,6 +35,7 @@ CASES = [
     (P.join_group_lookup_job, S.JOIN_GROUP_LOOKUP_SQL),
     (P.features, S.BUILD_FEATURES_SQL),
     (M.state_engagement_summary_job, S.STATE_ENGAGEMENT_SUMMARY_SQL),
+    (M.engagement_funnel_job, S.ENGAGEMENT_FUNNEL_SQL),
     (M.cohort_engagement_by_month_job, S.COHORT_ENGAGEMENT_BY_MONTH_SQL),
     (M.engagement_by_segment_job, S.ENGAGEMENT_BY_SEGMENT_SQL),
     (Q.orphan_children_job, S.ORPHAN_CHILDREN_SQL),
@@ -83,6 +84,12 @@ def test_dotnet_dates(spark):
     assert (row.reg_month, row.reg_weekday, row.reg_day, row.reg_hour) == (1, 2, 1, 0)
 
 
+def test_lenient_dates(spark):
+    df = spark.createDataFrame([("/Date(-86400000)/",), ("/Date(1735689600000-0300)/",), ("/Date(5+0100)/",), ("x",)], "s string")
+    got = [r.t for r in df.select(D.dotnet_timestamp("s", lenient=True).alias("t")).collect()]
+    assert got == [dt.datetime(1969, 12, 31), dt.datetime(2025, 1, 1), dt.datetime(1970, 1, 1, 0, 0, 0, 5000), None]
+
+
 def test_bins(spark):
     hours = [(0, None), (1, "madrugada"), (6, "madrugada"), (7, "manha"), (12, "manha"), (None, "manha"),
              (13, "tarde"), (18, "tarde"), (19, "noite"), (23, "noite")]
