@@ -144,8 +144,14 @@ def materialized_features(spark: SparkSession, root: str) -> DataFrame:
     return features(spark, root).checkpoint()
 
 
-def upsert_teachers_view(spark: SparkSession, root: str) -> DataFrame:
-    return latest_versions(read_table(spark, root, "teachers"), "teacher_id")
+def upsert_teachers_view(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Current teachers. With ``cols``, only those columns are read: rows equal
+    in (teacher_id, export_at) are copies, so projecting before the version
+    merge gives the same values and keeps unused text columns out of the scan."""
+    t = read_table(spark, root, "teachers")
+    if cols:
+        t = t.select("teacher_id", "export_at", *[c for c in cols if c not in ("teacher_id", "export_at")])
+    return latest_versions(t, "teacher_id")
 
 
 def school_rollup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +191,7 @@ def label_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dotnet_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
     """Registration and birth values of current teachers parsed to timestamps."""
-    t = upsert_teachers_view(spark, root)
+    t = upsert_teachers_view(spark, root, ["registered_raw", "born_raw"])
     return t.select(
         "teacher_id",
         D.dotnet_timestamp("registered_raw").alias("registered_at"),
@@ -195,44 +201,44 @@ def dotnet_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_parts_job(spark: SparkSession, root: str) -> DataFrame:
     """Month, weekday (Monday 0), day and hour of each teacher's registration."""
-    t = upsert_teachers_view(spark, root)
+    t = upsert_teachers_view(spark, root, ["registered_raw"])
     parts = D.calendar_parts(D.dotnet_timestamp("registered_raw"))
     return t.select("teacher_id", *[c.alias(n) for n, c in parts.items()])
 
 
 def day_period_job(spark: SparkSession, root: str) -> DataFrame:
     """Period of the day of each teacher's registration hour."""
-    t = upsert_teachers_view(spark, root)
+    t = upsert_teachers_view(spark, root, ["registered_raw"])
     return t.select("teacher_id", D.day_period(F.hour(D.dotnet_timestamp("registered_raw"))).alias("day_period"))
 
 
 def age_years_job(spark: SparkSession, root: str) -> DataFrame:
     """Age of each teacher as 2025 minus birth year."""
-    t = upsert_teachers_view(spark, root)
+    t = upsert_teachers_view(spark, root, ["born_raw"])
     return t.select("teacher_id", D.age_years(D.dotnet_timestamp("born_raw")).alias("age"))
 
 
 def age_band_job(spark: SparkSession, root: str) -> DataFrame:
     """Age band of each teacher."""
-    t = upsert_teachers_view(spark, root)
+    t = upsert_teachers_view(spark, root, ["born_raw"])
     return t.select("teacher_id", D.age_band(D.age_years(D.dotnet_timestamp("born_raw"))).alias("age_band"))
 
 
 def temporal_features_job(spark: SparkSession, root: str) -> DataFrame:
     """All registration-time and age features of current teachers."""
-    t = temporal_features(upsert_teachers_view(spark, root))
+    t = temporal_features(upsert_teachers_view(spark, root, ["registered_raw", "born_raw"]))
     cols = ["teacher_id"] + [c for c in REGISTRATION_COLUMNS + BIRTH_COLUMNS if c in t.columns]
     return t.select(*cols)
 
 
 def presence_flags_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether each current teacher has a municipality and a state."""
-    return presence_flags(upsert_teachers_view(spark, root)).select("teacher_id", "has_city", "has_state")
+    return presence_flags(upsert_teachers_view(spark, root, ["city", "state"])).select("teacher_id", "has_city", "has_state")
 
 
 def profile_complete_job(spark: SparkSession, root: str) -> DataFrame:
     """1 for teachers with both a municipality and a state."""
-    return presence_flags(upsert_teachers_view(spark, root)).select("teacher_id", "profile_complete")
+    return presence_flags(upsert_teachers_view(spark, root, ["city", "state"])).select("teacher_id", "profile_complete")
 
 
 def frequency_encoding_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +246,7 @@ def frequency_encoding_job(spark: SparkSession, root: str) -> DataFrame:
 
     Needs only the teacher table: one small aggregate by state key, joined back.
     """
-    t = upsert_teachers_view(spark, root).select("teacher_id", state_key("state").alias("state"))
+    t = upsert_teachers_view(spark, root, ["state"]).select("teacher_id", state_key("state").alias("state"))
     counts = t.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("state_count"))
     return t.join(counts, "state", "left").select(
         "teacher_id", F.coalesce(F.col("state_count"), F.lit(0).cast("bigint")).alias("state_count")

@@ -201,3 +201,5 @@ SELECT state, count(*) AS n_teachers,
   count(*) FILTER (WHERE n_schools_done + n_students_done > 0) / count(*) AS share_with_completion,
   count(*) FILTER (WHERE engaged = 1) / count(*) AS share_engaged
 FROM feat GROUP BY state""")
+
+INCREMENTAL_FEATURE_REFRESH_SQL = _q("SELECT teacher_id, engaged, n_schools, n_students, state_rate FROM feat")
