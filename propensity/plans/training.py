@@ -32,7 +32,7 @@ from propensity.operators import prepare as PR
 from propensity.operators.models import DEFAULTS, MAX_DEPTH, MODELS, SEED, TREE_MODELS, Fitted, learner
 from propensity.plans.features import features
 from propensity import __version__
-from propensity.session import job_dir
+from propensity.session import job_dir, work_dir
 from propensity.sources.store import VersionedTable
 
 FOLDS = 5
@@ -296,15 +296,42 @@ def candidates(model: str) -> list[dict]:
 # --------------------------------------------------------------------------
 
 _runs: dict[str, Run] = {}
+_by_stamp: dict[tuple, Run] = {}
+
+
+def _input_stamp(spark: SparkSession, root: str) -> tuple:
+    """Path, size and modification time of every input file (file metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in ("teachers", "schools", "students"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, work_dir(spark), tuple(sorted(out)))
 
 
 def run_for(spark: SparkSession, root: str) -> Run:
+    """The training run of the tables under ``root``.
+
+    Runs are keyed by a content hash of the feature table; within one
+    application, unchanged input files (same paths, sizes and modification
+    times) map straight to the run already found, without recomputing the hash.
+    """
+    stamp = _input_stamp(spark, root)
+    with _guard:
+        if stamp in _by_stamp:
+            return _by_stamp[stamp]
     feat = features(spark, root)
     fp = fingerprint(feat)
     base = job_dir(spark, f"training/{__version__}-{fp}")
     with _guard:
         if base not in _runs:
             _runs[base] = Run(spark, feat, base)
+        _by_stamp[stamp] = _runs[base]
         return _runs[base]
 
 

@@ -144,3 +144,19 @@ def test_build_features_laws(spark, sf01):
     a = P.features_from_raw(raw).orderBy("teacher_id").collect()
     b = P.features_from_raw(doubled).orderBy("teacher_id").collect()
     assert a == b
+
+
+ODD_CASES = [
+    (Q.validate_sources_job, S.VALIDATE_SOURCES_SQL),
+    (Q.orphan_children_job, S.ORPHAN_CHILDREN_SQL),
+    (Q.table_row_counts_job, S.TABLE_ROW_COUNTS_SQL),
+    (P.student_rollup_job, S.STUDENT_ROLLUP_SQL),
+    (M.engagement_funnel_job, S.ENGAGEMENT_FUNNEL_SQL),
+    (M.engagement_by_segment_job, S.ENGAGEMENT_BY_SEGMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
+    root = f"{data_root}/odd"
+    assert_same(job(spark, root), root, sql)
