@@ -1,0 +1,89 @@
+"""Every job by name; each takes (spark, folder of tables) and returns a DataFrame."""
+
+from __future__ import annotations
+
+from propensity.plans import evaluation, features, incremental, ingest, quality, summaries, training, upserts
+from propensity.streaming import jobs as streaming
+
+JOBS = {
+    "upsert_teachers": upserts.upsert_teachers_job,
+    "upsert_schools": upserts.upsert_schools_job,
+    "upsert_students": upserts.upsert_students_job,
+    "result_sink": upserts.result_sink_job,
+    "build_features": upserts.build_features_job,
+    "csv_scan": ingest.csv_scan_job,
+    "csv_quarantine": ingest.csv_quarantine_job,
+    "source_fallback": ingest.source_fallback_job,
+    "ingest_exports": ingest.ingest_exports_job,
+    "school_rollup": features.school_rollup_job,
+    "student_rollup": features.student_rollup_job,
+    "join_child_rollups": features.join_child_rollups_job,
+    "fill_missing_counts": features.fill_missing_counts_job,
+    "engagement_label": features.engagement_label_job,
+    "label_distribution": features.label_distribution_job,
+    "dotnet_timestamps": features.dotnet_timestamps_job,
+    "calendar_parts": features.calendar_parts_job,
+    "day_period": features.day_period_job,
+    "age_years": features.age_years_job,
+    "age_band": features.age_band_job,
+    "temporal_features": features.temporal_features_job,
+    "presence_flags": features.presence_flags_job,
+    "profile_complete": features.profile_complete_job,
+    "frequency_encoding": features.frequency_encoding_job,
+    "target_encoding": features.target_encoding_job,
+    "group_mean_encoding": features.group_mean_encoding_job,
+    "join_group_lookup": features.join_group_lookup_job,
+    "state_engagement_summary": summaries.state_engagement_summary_job,
+    "engagement_funnel": summaries.engagement_funnel_job,
+    "cohort_engagement_by_month": summaries.cohort_engagement_by_month_job,
+    "engagement_by_segment": summaries.engagement_by_segment_job,
+    "approx_distinct_students_by_state": summaries.approx_distinct_students_by_state_job,
+    "orphan_children": quality.orphan_children_job,
+    "table_row_counts": quality.table_row_counts_job,
+    "validate_sources": quality.validate_sources_job,
+    "classification_metrics": evaluation.classification_metrics_job,
+    "confusion_matrix": evaluation.confusion_matrix_job,
+    "confusion_normalised": evaluation.confusion_normalised_job,
+    "roc_auc": evaluation.roc_auc_job,
+    "roc_curve": evaluation.roc_curve_job,
+    "approx_roc_auc": evaluation.approx_roc_auc_job,
+    "feature_coverage": training.feature_coverage_job,
+    "feature_matrix": training.feature_matrix_job,
+    "median_impute": training.median_impute_job,
+    "approx_median_impute": training.approx_median_impute_job,
+    "stratified_split": training.stratified_split_job,
+    "split_summary": training.split_summary_job,
+    "stratified_folds": training.stratified_folds_job,
+    "standard_scale": training.standard_scale_job,
+    "train_val_union": training.train_val_union_job,
+    "constant_baseline": training.constant_baseline_job,
+    "logistic_regression": training.logistic_regression_job,
+    "decision_tree": training.decision_tree_job,
+    "random_forest": training.random_forest_job,
+    "gradient_boosting": training.gradient_boosting_job,
+    "deep_boosting": training.deep_boosting_job,
+    "kernel_svm": training.kernel_svm_job,
+    "gaussian_nb": training.gaussian_nb_job,
+    "knn_classifier": training.knn_classifier_job,
+    "approx_knn_classifier": training.approx_knn_classifier_job,
+    "model_leaderboard": training.model_leaderboard_job,
+    "cross_validation": training.cross_validation_job,
+    "best_model": training.best_model_job,
+    "top_models": training.top_models_job,
+    "soft_voting": training.soft_voting_job,
+    "grid_search": training.grid_search_job,
+    "final_refit": training.final_refit_job,
+    "feature_importance": training.feature_importance_job,
+    "top_features": training.top_features_job,
+    "run_report": training.run_report_job,
+    "evaluate_final_model": training.evaluate_final_model_job,
+    "select_model": training.select_model_job,
+    "batch_scoring": training.batch_scoring_job,
+    "engagement_model_run": training.engagement_model_run_job,
+    "incremental_feature_refresh": incremental.incremental_feature_refresh_job,
+    "streaming_student_rollup": streaming.streaming_student_rollup_job,
+    "streaming_engagement_events": streaming.streaming_engagement_events_job,
+    "streaming_completion_by_day": streaming.streaming_completion_by_day_job,
+    "streaming_state_engagement": streaming.streaming_state_engagement_job,
+    "streaming_scoring": streaming.streaming_scoring_job,
+}

@@ -52,7 +52,7 @@ def fourier_features(df: DataFrame, cols: list[str], W: np.ndarray, b: np.ndarra
 class KernelSVM:
     """fit(train) -> KernelSVMModel; train has label and the feature columns."""
 
-    def __init__(self, cols: list[str], C: float = 1.0, components: int = 400, seed: int = 42, max_iter: int = 200):
+    def __init__(self, cols: list[str], C: float = 1.0, components: int = 400, seed: int = 42, max_iter: int = 100):
         self.cols, self.C, self.components, self.seed, self.max_iter = cols, C, components, seed, max_iter
 
     def fit(self, train: DataFrame) -> "KernelSVMModel":
@@ -61,7 +61,7 @@ class KernelSVM:
         W, b = fourier_weights(len(self.cols), self.components, gamma, self.seed)
         z = fourier_features(train, self.cols, W, b).cache()
         svc = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (self.C * n),
-                        standardization=False, maxIter=self.max_iter, tol=1e-8).fit(z)
+                        standardization=False, maxIter=self.max_iter, tol=1e-6).fit(z)
         margins = svc.transform(z).select("label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))
         platt = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0, maxIter=100).fit(margins)
         z.unpersist()

@@ -58,6 +58,7 @@ def orphan_children(cur: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_children_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current school and student records whose teacher is missing or unknown."""
     cur = {n: latest_versions(read_table(spark, root, n), KEYS[n]) for n in ("teachers", "schools", "students")}
     return orphan_children(cur)
 

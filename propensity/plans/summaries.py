@@ -67,14 +67,17 @@ def engagement_funnel_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_engagement_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: share of teachers who engage and mean schools and students per teacher."""
     return state_engagement_summary(features(spark, root))
 
 
 def cohort_engagement_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement and student completion by registration-month cohort."""
     return cohort_engagement_by_month(features(spark, root))
 
 
 def engagement_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement rate and mean students by age band and period of the day."""
     return engagement_by_segment(features(spark, root))
 
 

@@ -536,6 +536,8 @@ def evaluate_final_model(run: Run) -> DataFrame:
 
 
 def evaluate_final_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Test evaluation of the final model: confusion shares, with scores, ROC points,
+    importances and report written to the run."""
     return evaluate_final_model(run_for(spark, root))
 
 
@@ -557,6 +559,7 @@ def select_model(run: Run) -> DataFrame:
 
 
 def select_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline, eight candidates and the ensemble with their metrics; the chosen one flagged."""
     return select_model(run_for(spark, root))
 
 
@@ -597,4 +600,5 @@ def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None
 
 
 def engagement_model_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole run from raw exports to written results; returns the run report."""
     return engagement_model_run(spark, root)

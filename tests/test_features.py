@@ -160,3 +160,8 @@ ODD_CASES = [
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
     root = f"{data_root}/odd"
     assert_same(job(spark, root), root, sql)
+
+
+def test_job_registry_lists_callables():
+    from propensity.jobs import JOBS
+    assert all(callable(f) for f in JOBS.values()) and "build_features" in JOBS
