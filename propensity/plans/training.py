@@ -254,9 +254,9 @@ class Run:
 
 
 # --------------------------------------------------------------------------
-# Tuning grids (settings as in the original search; MLlib has no minimum
-# split size, so min split s maps to minInstancesPerNode = max(leaf, ceil(s/2)),
-# unlimited depth maps to the depth cap, and duplicates merge).
+# Tuning grids. MLlib has no minimum split size, so a minimum split s maps to
+# minInstancesPerNode = max(leaf, ceil(s/2)); unlimited depth maps to the
+# depth cap; settings that coincide after mapping are tried once.
 # --------------------------------------------------------------------------
 
 GRIDS = {
