@@ -16,18 +16,22 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a path
     every executor can reach, e.g. HDFS or an object store). Only when the
-    session does not name one (local runs) is a folder under the local
-    temporary directory used and recorded in the session, so later calls
-    agree. Job outputs under it are keyed by content or by a fresh run id, so
-    runs never overwrite each other.
+    session does not name one and the master is local is a folder under the
+    local temporary directory used and set as the context's checkpoint
+    folder, so later calls agree; on a cluster an unset folder is an error. Job outputs under
+    it are keyed by content or by a fresh run id, so runs never overwrite
+    each other.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                "a machine-local folder is only used in local mode")
         path = os.path.join(tempfile.gettempdir(), "propensity-work")
         os.makedirs(path, exist_ok=True)
-        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
