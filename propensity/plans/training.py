@@ -33,7 +33,7 @@ from propensity.operators.models import DEFAULTS, MAX_DEPTH, MODELS, SEED, TREE_
 from propensity.plans.features import features
 from propensity import __version__
 from propensity.session import job_dir, work_dir
-from propensity.sources.store import VersionedTable
+from propensity.sources.store import CommitConflict, VersionedTable
 
 FOLDS = 5
 # Concurrent fits submitted from the driver (models, folds, grid candidates).
@@ -47,6 +47,22 @@ def _lock(key: str) -> threading.Lock:
         return _locks.setdefault(key, threading.Lock())
 
 
+def code_stamp() -> str:
+    """Short hash of the library's source, so stored runs never outlive a code change."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:10]
+
+
+CODE_STAMP = code_stamp()
+
+
 def fingerprint(feat: DataFrame) -> str:
     """Order-independent content hash of a table (rows are unique by teacher_id)."""
     row = feat.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*feat.columns)).alias("h")).first()
@@ -72,10 +88,16 @@ class Run:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def _stored(self, name: str, build) -> DataFrame:
+        """The artifact ``name`` of this run, built and committed on first use.
+        Another process sharing the folder may commit it first; its version is
+        then used (both built the same content from the same input and code)."""
         with _lock(f"{self.root}/{name}"):
             t = self._table(name)
             if t.latest_commit() is None:
-                t.commit(build())
+                try:
+                    t.commit(build())
+                except CommitConflict:
+                    pass
             return t.read()
 
     def coverage(self) -> DataFrame:
@@ -327,7 +349,7 @@ def run_for(spark: SparkSession, root: str) -> Run:
             return _by_stamp[stamp]
     feat = features(spark, root)
     fp = fingerprint(feat)
-    base = job_dir(spark, f"training/{__version__}-{fp}")
+    base = job_dir(spark, f"training/{__version__}-{CODE_STAMP}-{fp}")
     with _guard:
         if base not in _runs:
             _runs[base] = Run(spark, feat, base)

@@ -22,6 +22,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 class _FS:
     """The few Hadoop FileSystem calls the store needs (works for any Hadoop URI)."""
 
@@ -56,8 +60,13 @@ class _FS:
             stream.close()
 
     def create_exclusive(self, rel: str, text: str) -> None:
-        """Create a new file; raises if it already exists."""
-        out = self._fs.create(self.path(rel), False)
+        """Create a new file; raises ``CommitConflict`` if it already exists."""
+        try:
+            out = self._fs.create(self.path(rel), False)
+        except Exception as e:
+            if self.exists(rel):
+                raise CommitConflict(rel) from e
+            raise
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:

@@ -38,3 +38,15 @@ def test_result_sink_round_trip(spark, sf01):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in lazy.schema]
     assert back.exceptAll(lazy).count() == 0 and lazy.exceptAll(back).count() == 0
     assert U.result_sink_job(spark, sf01).columns == ["teacher_id", "engaged", "n_students"]
+
+
+def test_second_writer_of_a_version_is_refused(spark, tmp_path):
+    import pytest
+
+    from propensity.sources.store import CommitConflict
+
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    t.commit(spark.range(3))
+    with pytest.raises(CommitConflict):
+        t._fs.create_exclusive("_commits/000001.json", "{}")
+    assert t.read().count() == 3 and t.version() == 1
