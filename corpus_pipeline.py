@@ -22,7 +22,8 @@ TOXIC_FROM = 0.3
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``kept``."""
-    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    kept = kept.select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,16 +68,18 @@ def best_configuration(values: np.ndarray, capacity: int) -> np.ndarray:
 def solve_fractional(counts: np.ndarray, capacity: int, rounds: int) -> list[tuple[np.ndarray, float]]:
     """Multiplicative weights for the configuration program: configurations with their amounts.
 
-    A length starts with a value equal to itself, so that full sequences win, and
-    is discounted as its pieces get covered.
+    A length starts with a value equal to itself, so that full sequences win;
+    pieces beyond half a sequence, of which each needs its own, start with half a
+    sequence more. Values are discounted as the pieces get covered.
     """
-    lengths = np.arange(len(counts), dtype=float)
+    start = np.arange(len(counts), dtype=float)
+    start[capacity // 2 + 1:] += capacity / 2
     present = counts > 0
     covered = np.zeros(len(counts))
     amounts: dict[bytes, float] = {}
     for _ in range(rounds):
         share = np.divide(covered, counts, out=np.ones(len(counts)), where=present)
-        values = np.where(present & (share < 1), lengths * np.exp(-DISCOUNT * share), 0)
+        values = np.where(present & (share < 1), start * np.exp(-DISCOUNT * share), 0)
         if not values.any():
             break
         pieces = best_configuration(values, capacity)
@@ -114,7 +116,7 @@ def fill_best(left: np.ndarray, capacity: int) -> np.ndarray:
     return pieces
 
 
-def plan_configurations(counts: np.ndarray, capacity: int, rounds: int = 1500) -> list[Configuration]:
+def plan_configurations(counts: np.ndarray, capacity: int, rounds: int = 300) -> list[Configuration]:
     """Configurations that hold exactly ``counts[n]`` pieces of every length n."""
     left = counts.astype(np.int64).copy()
     left[0] = 0

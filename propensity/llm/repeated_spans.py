@@ -102,7 +102,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     owners = (runs.groupBy("run").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
               .where("owner < last").select("run", "owner").checkpoint())
     repeated = (runs.join(owners, "run").where("id > owner")
-                .groupBy("id").agg(F.collect_set("run").alias("runs_kept_elsewhere")))
+                .groupBy("id").agg(F.collect_set("run").alias("runs")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -110,9 +110,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         return pd.Series([None if text is None else cut_runs(text, none if runs is None else runs)
                           for text, runs in zip(texts, found)], dtype=object)
 
-    joined = docs.join(repeated.withColumnRenamed("id", "id_of_repeats"),
-                       docs["doc_id"] == F.col("id_of_repeats"), "left")
-    return joined.select(*[cut(docs["text"], "runs_kept_elsewhere").alias("text") if name == "text" else docs[name]
+    joined = docs.join(repeated, docs["doc_id"] == repeated["id"], "left")
+    return joined.select(*[cut(docs["text"], repeated["runs"]).alias("text") if name == "text" else docs[name]
                            for name in docs.columns])
 
 
