@@ -54,15 +54,18 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def map_batches(frame: DataFrame, rows: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Apply ``rows`` (batch -> one list of values per output column) to each Arrow batch."""
+def map_batches(frame: DataFrame, rows: Callable[[pa.RecordBatch], list], schema: str,
+                at_once: int = 1 << 30) -> DataFrame:
+    """Apply ``rows`` (batch -> one list of values per output column) to each Arrow batch.
+
+    ``at_once`` limits how many rows a call gets, for work that needs much memory per row.
+    """
     names = [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c
-                                                  for c in rows(batch)], names=names)
+        for batch in (whole.slice(start, at_once) for whole in batches for start in range(0, whole.num_rows, at_once)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c
+                                              for c in rows(batch)], names=names)
 
     return frame.mapInArrow(run, schema)
 

@@ -28,7 +28,8 @@ from propensity.llm.common import fold, id_and_text, map_batches, read_documents
 VOCABULARY = 65_000
 LARGEST_DISCOUNTED = 5
 SPREAD_CONTEXTS = 1_024
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
+DOCS_AT_ONCE = 2_000
 #: Stands for the end of a text, as a token and as the context of its first word; no word holds white space.
 END = b"\n"
 _POSTINGS = "part int, rare boolean, docs binary, held binary, sizes binary, keys binary"
@@ -90,9 +91,9 @@ class WordNumbers(dict):
 def learn_vocabulary(training: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     """Count all words of the training texts."""
     def rows(batch: pa.RecordBatch) -> list:
-        hashes = np.array([_hash(w) for text in batch["text"].cast(pa.binary()).to_pylist()
-                           for w in (*text.lower().split(), END)], dtype=np.uint64)
-        words, counts = np.unique(hashes, return_counts=True)
+        hashes = [np.array([_hash(w) for w in (*text.lower().split(), END)], dtype=np.uint64)
+                  for text in batch["text"].cast(pa.binary()).to_pylist()]
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
         return [words.view(np.int64), counts]
 
     counts = (map_batches(id_and_text(training).select("text"), rows, "word long, n long")
@@ -154,7 +155,7 @@ def _postings(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
         out += _deal(words, (words % np.uint64(parts)).astype(np.int64), np.repeat(every, rare_sizes), ids, held, True)
         return [pa.array(c, k) for c, k in zip(zip(*out), (pa.int32(), pa.bool_(), *[pa.binary()] * 4))]
 
-    return map_batches(docs, rows, _POSTINGS).repartitionById(parts, F.col("part"))
+    return map_batches(docs, rows, _POSTINGS, at_once=DOCS_AT_ONCE).repartitionById(parts, F.col("part"))
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> dict[bool, tuple[np.ndarray, np.ndarray, np.ndarray]]:

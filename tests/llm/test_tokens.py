@@ -106,7 +106,7 @@ def test_packing_holds_every_token_once(docs):
 def test_configurations_hold_all_counts_in_few_sequences():
     counts = np.random.default_rng(1).poisson(40, 257)
     counts[0] = 0
-    plan = packing.plan_configurations(counts, 256, rounds=100)
+    plan = packing.plan_configurations(counts, 256)
     held = np.zeros(257, dtype=int)
     for configuration in plan:
         assert (configuration.lengths * configuration.pieces).sum() <= 256
