@@ -74,7 +74,7 @@ def _ordered_index(df: DataFrame, col: str, by: list[str], n_buckets: int) -> Da
     # One set of splits for all groups keeps the Bucketizer simple: the union of
     # every group's cut points (at most groups x n_buckets values).
     points = sorted({float(x) for r in cuts.select("_cuts").collect() for x in (r._cuts or [])})
-    splits = [float("-inf")] + points + [float("inf")]
+    splits = [float("-inf"), *(points or [0.0]), float("inf")]
     b = Bucketizer(splits=splits, inputCol=col, outputCol="_bucket", handleInvalid="keep")
     bucketed = b.transform(df.withColumn(col, F.col(col).cast("double")))
     sizes = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))

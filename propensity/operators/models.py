@@ -55,21 +55,24 @@ def _mllib(name: str, p: dict, n_train: int):
         # sum of log losses + 1/2 |w|^2 / C  ==  MLlib's mean loss + regParam/2 |w|^2
         return LogisticRegression(regParam=1.0 / (p["C"] * n_train), elasticNetParam=0.0,
                                   standardization=False, maxIter=int(p["maxIter"]), tol=1e-12, **common)
+    # A threshold between any two values that occur: features are flags, calendar
+    # parts, ages and per-state statistics, each with fewer distinct values.
+    common_trees = {"maxBins": 256, **common}
     # Deep trees: keep node ids with the data instead of shipping trees to the
     # executors each level, and let more nodes split per pass over the data.
     deep = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
     if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=int(p["maxDepth"]), impurity="gini", seed=SEED, **deep, **common)
+        return DecisionTreeClassifier(maxDepth=int(p["maxDepth"]), impurity="gini", seed=SEED, **deep, **common_trees)
     if name == "random_forest":
         return RandomForestClassifier(numTrees=int(p["numTrees"]), maxDepth=int(p["maxDepth"]),
                                       minInstancesPerNode=int(p.get("minInstancesPerNode", 1)),
                                       featureSubsetStrategy="sqrt", bootstrap=True, impurity="gini",
-                                      seed=SEED, **deep, **common)
+                                      seed=SEED, **deep, **common_trees)
     if name in ("gradient_boosting", "deep_boosting"):
         return GBTClassifier(maxIter=int(p["maxIter"]), maxDepth=int(p["maxDepth"]), stepSize=float(p["stepSize"]),
                              minInstancesPerNode=int(p.get("minInstancesPerNode", 1)),
                              subsamplingRate=float(p.get("subsamplingRate", 1.0)), lossType="logistic",
-                             seed=SEED, **common)
+                             seed=SEED, **common_trees)
     if name == "gaussian_nb":
         return NaiveBayes(modelType="gaussian", **common)
     raise KeyError(name)

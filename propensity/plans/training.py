@@ -138,12 +138,10 @@ class Run:
                 return scaled.join(self.split().select("teacher_id", "split", "fold"), "teacher_id").select(
                     "teacher_id", "label", "split", "fold", *kept)
             stored = self._stored("prepared", build)
-            # A small matrix reads back as one or two files; spread it over the
-            # cluster's cores so each fit's passes run in parallel. Large inputs
-            # already have at least that many splits and are left as they are.
-            cores = self.spark.sparkContext.defaultParallelism
-            if stored.rdd.getNumPartitions() < cores:
-                stored = stored.repartition(cores, "teacher_id")
+            # Forests draw their samples by partition and row order, so both are
+            # fixed by the data and not by the cluster.
+            parts = max(16, stored.count() // 250_000)
+            stored = stored.repartition(parts, "teacher_id").sortWithinPartitions("teacher_id")
             self._prepared = stored.cache()
         return self._prepared
 

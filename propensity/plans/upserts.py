@@ -1,10 +1,10 @@
 """Current-state tables kept by merging export batches into versioned stores.
 
-Each batch (the rows of one UTC export month, applied oldest first) is merged
-into the stored table with ``latest_versions``: per key the row with the
-greatest export_at wins, so a late row never replaces a newer version, copies
-collapse, and applying a batch twice or in another split gives the same
-table. Applied batches are recorded in the store's commit log, so a stopped
+Rows are merged into the stored table with ``latest_versions``: per key the row
+with the greatest export_at wins, so a late row never replaces a newer version,
+copies collapse, and applying a batch twice or in another split gives the same
+table. A batch is what one delivery holds of a UTC export month. All batches not
+yet in the store's commit log are merged and logged in one commit, so a stopped
 run resumes without losing or double-applying a batch.
 """
 
@@ -17,7 +17,7 @@ from propensity.functions.dates import utc_date
 from propensity.operators.versions import latest_versions
 from propensity.plans.features import feature_table
 from propensity.session import job_dir
-from propensity.sources.store import VersionedTable, replace_table
+from propensity.sources.store import VersionedTable, batch_ids, replace_table
 from propensity.sources.tables import KEYS, read_registry, read_table
 
 
@@ -27,42 +27,36 @@ def export_month(col: str = "export_at"):
 
 
 def upsert(spark: SparkSession, rows: DataFrame, key: str, store_root: str) -> DataFrame:
-    """Merge ``rows`` batch by batch (UTC export month) into the store; return the table.
-
-    The batch list is one value per month - metadata, read on the driver.
-    """
-    tagged = rows.withColumn("_batch", export_month())
-    months = sorted(r["_batch"] for r in tagged.select("_batch").distinct().collect())
+    """Merge the rows of all batches that are new to the store; return the table."""
     table = VersionedTable(spark, store_root)
-
-    def loader(month):
-        return lambda: tagged.where(F.col("_batch") == month).drop("_batch")
-
-    def merge(current, batch):
+    applied = set(table.applied())
+    new = {month: batch for month, batch in batch_ids(rows, export_month()).items() if batch not in applied}
+    current = table.read()
+    if new or current is None:
+        batch = rows.where(export_month().isin(list(new)))
         both = batch if current is None else current.unionByName(batch)
-        return latest_versions(both, key)
-
-    out = table.apply_batches(((m, loader(m)) for m in months), merge)
-    return out.select(*rows.columns)
+        table.commit(latest_versions(both, key), new.values())
+    return table.read().select(*rows.columns)
 
 
-def _upsert_job(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return upsert(spark, read_table(spark, root, name), KEYS[name], job_dir(spark, f"upsert_{name}", fresh=True))
+def _upsert_job(spark: SparkSession, root: str, name: str, store_dir: str | None = None) -> DataFrame:
+    """Merge one raw table into the store at ``store_dir`` (default: a new one)."""
+    return upsert(spark, read_table(spark, root, name), KEYS[name], store_dir or job_dir(spark, f"upsert_{name}", fresh=True))
 
 
-def upsert_teachers_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_teachers_job(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Current-state teacher table: one row per teacher, latest export winning."""
-    return _upsert_job(spark, root, "teachers")
+    return _upsert_job(spark, root, "teachers", store_dir)
 
 
-def upsert_schools_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_schools_job(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Current-state school registrations: one row per record, latest export winning."""
-    return _upsert_job(spark, root, "schools")
+    return _upsert_job(spark, root, "schools", store_dir)
 
 
-def upsert_students_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_students_job(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Current-state student registrations: one row per record, latest export winning."""
-    return _upsert_job(spark, root, "students")
+    return _upsert_job(spark, root, "students", store_dir)
 
 
 def build_features_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

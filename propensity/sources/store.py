@@ -2,24 +2,26 @@
 
 A stored table is a folder::
 
-    <root>/v=000001/ ...        one complete Parquet copy per version
+    <root>/v=000001-5f3a9c1e/   one complete Parquet copy per version and attempt
     <root>/_commits/000001.json {"version": 1, "batches": [...], ...}
 
 A version becomes visible only when its commit file is created, and commit
 files are created with ``overwrite=false`` through the Hadoop FileSystem API,
 which is atomic on HDFS and local disks and refuses a second writer of the
-same version. Readers take the highest commit. A run that stops after writing
-data but before committing leaves an unreferenced folder and is simply
-redone; a batch already named in the latest commit is skipped, so re-running
+same version. Readers take the highest commit. Each attempt writes to a folder
+of its own, which the commit file names, so a run that stops or fails before
+committing leaves an unreferenced folder and is simply redone; a batch already named in the latest commit is skipped, so re-running
 it changes nothing. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class CommitConflict(RuntimeError):
@@ -98,53 +100,42 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         c = self.latest_commit()
-        if c is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{c['path']}")
+        return None if c is None else self._at(c)
+
+    def read_previous(self) -> DataFrame | None:
+        """The table as it was before the latest commit; None if there was none."""
+        version = self.version() - 1
+        return self._at(json.loads(self._fs.read_text(f"_commits/{version:06d}.json"))) if version > 0 else None
+
+    def _at(self, commit: dict) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{commit['path']}")
 
     # -- writing ---------------------------------------------------------
-    def commit(self, df: DataFrame, batches: Iterable = (), **info) -> int:
-        """Write ``df`` as the next version and make it current."""
-        prev = self.latest_commit()
-        version = (prev["version"] if prev else 0) + 1
-        rel = f"v={version:06d}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
-        done = (list(prev["batches"]) if prev else []) + [b for b in batches]
-        record = {"version": version, "path": rel, "batches": done, **info}
-        self._fs.create_exclusive(f"_commits/{version:06d}.json", json.dumps(record, default=str))
-        return version
+    def commit(self, df: DataFrame, batches: Iterable = (), partition_by: Iterable[str] = (), **info) -> int:
+        """Write ``df`` as the next version and make it current.
 
-    def commit_partitioned(self, df: DataFrame, column: str, batches: Iterable = (), **info) -> int:
-        """As ``commit``, with the version's files partitioned by ``column``
-        (readers then prune partitions on filters of that column)."""
+        With ``partition_by``, readers prune the version's files on filters of
+        those columns.
+        """
         prev = self.latest_commit()
         version = (prev["version"] if prev else 0) + 1
-        rel = f"v={version:06d}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}")
+        rel = f"v={version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{rel}")
         done = (list(prev["batches"]) if prev else []) + [b for b in batches]
         record = {"version": version, "path": rel, "batches": done, **info}
         self._fs.create_exclusive(f"_commits/{version:06d}.json", json.dumps(record, default=str))
         return version
 
-    def apply_batches(
-        self,
-        batches: Iterable[tuple[object, Callable[[], DataFrame]]],
-        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Merge each not-yet-applied batch, in the given order, then return the table.
 
-        ``batches`` yields (batch_id, loader); ``merge(current, batch)`` returns
-        the new full table. Batches named in the latest commit are skipped, so
-        a restarted run continues where it stopped and a re-run is a no-op.
-        """
-        done = {json.dumps(b, default=str) for b in self.applied()}
-        for batch_id, load in batches:
-            if json.dumps(batch_id, default=str) in done:
-                continue
-            merged = merge(self.read(), load())
-            self.commit(merged, [batch_id])
-            done.add(json.dumps(batch_id, default=str))
-        return self.read()
+def batch_ids(rows: DataFrame, period: Column) -> dict[str, str]:
+    """Batch id of each period's rows, telling deliveries apart by content.
+
+    Rows that arrive later for a period already applied give it another id, so
+    they are merged too. One value per period reaches the driver.
+    """
+    digest = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)))
+    found = rows.groupBy(period.cast("string").alias("period")).agg(F.count("*").alias("n"), digest.alias("digest"))
+    return {r.period: f"{r.period}#{r.n}-{r.digest:x}" for r in found.orderBy("period").collect()}
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, **info) -> DataFrame:

@@ -24,12 +24,12 @@ def test_upsert_resumes_and_is_idempotent(spark, sf01, tmp_path):
     U.upsert(spark, rows.where(U.export_month() <= months[len(months) // 2]), "record_id", root)
     v1 = VersionedTable(spark, root).version()
     full = U.upsert(spark, rows, "record_id", root)
-    assert VersionedTable(spark, root).version() == v1 + len(months) - len(months) // 2 - 1
+    assert VersionedTable(spark, root).version() == v1 + 1
     again = U.upsert(spark, rows, "record_id", root)
     expect = latest_versions(rows, "record_id")
     assert full.exceptAll(expect).count() == 0 and expect.exceptAll(full).count() == 0
     assert again.count() == full.count()
-    assert VersionedTable(spark, root).version() == v1 + len(months) - len(months) // 2 - 1
+    assert VersionedTable(spark, root).version() == v1 + 1
 
 
 def test_result_sink_round_trip(spark, sf01):
@@ -50,3 +50,25 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     with pytest.raises(CommitConflict):
         t._fs.create_exclusive("_commits/000001.json", "{}")
     assert t.read().count() == 3 and t.version() == 1
+
+
+def test_month_that_arrives_in_two_parts_is_merged_whole(spark, sf01, tmp_path):
+    rows = read_table(spark, sf01, "teachers")
+    root = str(tmp_path / "teachers")
+    U.upsert(spark, rows.where(F.dayofmonth("export_at") <= 15), "teacher_id", root)
+    full = U.upsert(spark, rows, "teacher_id", root)
+    expect = latest_versions(rows, "teacher_id")
+    assert full.exceptAll(expect).count() == 0 and expect.exceptAll(full).count() == 0
+
+
+def test_write_that_failed_does_not_block_the_next(spark, tmp_path):
+    import pytest
+
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    t.commit(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        t.commit(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")))
+                                       .alias("id")))
+    assert t.read().count() == 3
+    t.commit(spark.range(7))
+    assert t.read().count() == 7 and t.read_previous().count() == 3
