@@ -35,6 +35,9 @@ JOBS = {
     "join_group_lookup": features.join_group_lookup_job,
     "state_engagement_summary": summaries.state_engagement_summary_job,
     "engagement_funnel": summaries.engagement_funnel_job,
+    "state_cohort_matrix": summaries.state_cohort_matrix_job,
+    "student_grade_mix": summaries.student_grade_mix_job,
+    "cross_validation_spread": training.cross_validation_spread_job,
     "cohort_engagement_by_month": summaries.cohort_engagement_by_month_job,
     "engagement_by_segment": summaries.engagement_by_segment_job,
     "approx_distinct_students_by_state": summaries.approx_distinct_students_by_state_job,

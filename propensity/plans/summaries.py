@@ -6,7 +6,7 @@ segment holding a large share of teachers does not concentrate in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.plans.features import features
@@ -108,3 +108,44 @@ def approx_distinct_students_by_state_job(spark: SparkSession, root: str) -> Dat
     from propensity.sources.tables import KEYS, read_registry
     cur = {n: latest_versions(df, KEYS[n]) for n, df in read_registry(spark, root).items()}
     return approx_distinct_students_by_state(cur)
+
+
+def state_cohort_matrix(feat: DataFrame) -> DataFrame:
+    """Engagement per (state, registration month) beside the rates of the whole state and the whole month."""
+    cells = feat.groupBy("state", "reg_month").agg(
+        F.count("*").alias("n_teachers"), F.sum("engaged").cast("bigint").alias("n_engaged"))
+
+    def rate(by: str):
+        whole = Window.partitionBy(by)
+        return F.sum("n_engaged").over(whole) / F.sum("n_teachers").over(whole)
+
+    return cells.withColumns({"engagement_rate": F.col("n_engaged") / F.col("n_teachers"),
+                              "state_total_rate": rate("state"), "month_total_rate": rate("reg_month")})
+
+
+def state_cohort_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement by state and registration month together, to tell regional effects from sign-up timing."""
+    return state_cohort_matrix(features(spark, root))
+
+
+def student_grade_mix(cur: dict[str, DataFrame]) -> DataFrame:
+    """Share of each normalised school year among the students registered in a state.
+
+    Records are counted per teacher before they meet the teachers' states, so a
+    teacher with very many students adds only a few rows.
+    """
+    from propensity.functions.text import state_key
+
+    grade = F.nullif(F.lower(F.trim(F.regexp_replace("grade", r"(?U)\s+", " "))), F.lit(""))
+    per_teacher = (cur["students"].where("student_id is not null").groupBy("teacher_id", grade.alias("grade"))
+                   .agg(F.count("*").alias("n")))
+    teachers = cur["teachers"].select("teacher_id", state_key("state").alias("state"))
+    mix = per_teacher.join(teachers, "teacher_id").groupBy("state", "grade").agg(F.sum("n").alias("n_students"))
+    return mix.withColumn("share", F.col("n_students") / F.sum("n_students").over(Window.partitionBy("state")))
+
+
+def student_grade_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of registered students in each school year per state, for outreach planning."""
+    from propensity.plans.features import current
+    from propensity.sources.tables import read_registry
+    return student_grade_mix(current(read_registry(spark, root)))

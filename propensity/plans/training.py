@@ -20,7 +20,9 @@ import json
 import math
 import threading
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -248,18 +250,26 @@ class Run:
         return dict(g[0].params) if g else {}
 
     # -- final model -------------------------------------------------------
-    def final_model(self) -> Fitted:
-        path = f"{self.root}/final_model"
-        with _lock(path):
+    def final_model_path(self) -> str:
+        """Folder of the saved final model, fitted first if need be.
+
+        Each attempt saves to a folder of its own, which the commit names, so a
+        stop while saving doesn't block the next refit.
+        """
+        with _lock(f"{self.root}/final_model"):
             t = self._table("final_model_commit")
             if t.latest_commit() is None:
                 name = self.best()["model"]
                 params = self.tuned_params()
-                union = self.prepared().where(F.col("split") != "test")
-                fitted = self.fit(name, union, params)
-                fitted.save(self.spark, f"{path}/v1")
-                t.commit(self.spark.createDataFrame([(name, json.dumps(params))], "model string, params string"))
-            return Fitted.load(self.spark, f"{path}/v1")
+                fitted = self.fit(name, self.prepared().where(F.col("split") != "test"), params)
+                path = f"{self.root}/final_model/{uuid.uuid4().hex}"
+                fitted.save(self.spark, path)
+                t.commit(self.spark.createDataFrame([(name, json.dumps(params), path)],
+                                                    "model string, params string, path string"))
+            return t.read().first()["path"]
+
+    def final_model(self) -> Fitted:
+        return Fitted.load(self.spark, self.final_model_path())
 
     def test_scores(self) -> DataFrame:
         return self._stored("test_scores", lambda: self._score(self.final_model(), self.rows("test")))
@@ -545,6 +555,19 @@ def run_report_job(spark: SparkSession, root: str) -> DataFrame:
     return run_report(run_for(spark, root))
 
 
+def cross_validation_spread(run: Run) -> DataFrame:
+    """Mean and population deviation of each model's F1 over the five folds."""
+    folds = reduce(DataFrame.unionByName, [run.fold_f1(name) for name in MODELS])
+    position = F.array_position(F.array(*map(F.lit, MODELS)), F.col("model")).cast("int")
+    return folds.groupBy("model").agg(F.avg("f1").alias("cv_f1"), F.stddev_pop("f1").alias("cv_f1_sd")).select(
+        position.alias("position"), "model", "cv_f1", "cv_f1_sd")
+
+
+def cross_validation_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """How stable the comparison of models is from fold to fold."""
+    return cross_validation_spread(run_for(spark, root))
+
+
 def evaluate_final_model(run: Run) -> DataFrame:
     """Write the final model's test scores, ROC points, importances and report;
     return the normalised test confusion matrix."""
@@ -585,8 +608,7 @@ def select_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_scoring(spark: SparkSession, run: Run, model_path: str | None = None) -> DataFrame:
     """Score every current teacher with the saved final model; write the scores."""
-    run.final_model()
-    fitted = Fitted.load(spark, model_path or f"{run.root}/final_model/v1")
+    fitted = Fitted.load(spark, model_path or run.final_model_path())
     scored = fitted.transform(run.prepared()).select(
         "teacher_id", F.col("score").cast("double"), F.col("prediction").cast("int"))
     t = VersionedTable(spark, job_dir(spark, "batch_scores", fresh=True))
@@ -612,6 +634,7 @@ def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None
     run = run_for(spark, root)
     replace_table(spark, select_model(run), f"{out}/selection")
     replace_table(spark, run.leaderboard(), f"{out}/leaderboard")
+    replace_table(spark, cross_validation_spread(run), f"{out}/cross_validation_spread")
     replace_table(spark, evaluate_final_model(run), f"{out}/test_confusion")
     replace_table(spark, run.test_scores(), f"{out}/test_scores")
     replace_table(spark, MX.roc_curve(run.test_scores()), f"{out}/roc_curve")
