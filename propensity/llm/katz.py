@@ -110,6 +110,11 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Partition of each key by a mixed hash."""
+    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
 def _deal(keys: np.ndarray, parts: np.ndarray, docs: np.ndarray, ids: np.ndarray, held: np.ndarray, rare: bool) -> list:
     """One row per partition with the keys that go there, document by document."""
     order = np.argsort(parts, kind="stable")
@@ -126,7 +131,7 @@ def _deal(keys: np.ndarray, parts: np.ndarray, docs: np.ndarray, ids: np.ndarray
 def _postings(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
     """Word pairs (context number * 65,536 + word number) and rare words of all documents, by partition.
 
-    Pairs go by context, those of the most frequent contexts by the pair itself.
+    Pairs go by context, those of the rare class and the most frequent contexts by the pair itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     worker: dict = {}
@@ -147,12 +152,12 @@ def _postings(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
             rare_sizes.append(len(unknown))
         pairs = np.concatenate([(c[:-1] << 16) | c[1:] for c in codes])
         context = pairs >> 16
-        route = np.where(context < SPREAD_CONTEXTS, pairs, context).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        frequent = (context < SPREAD_CONTEXTS) | (context == rare)
         words = np.array(hashes, dtype=np.uint64)
         every = np.arange(len(sizes))
         ids, held = batch["key"].to_numpy(), batch["held"].to_numpy(zero_copy_only=False)
-        out = _deal(pairs, ((route >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), np.repeat(every, sizes), ids, held, False)
-        out += _deal(words, (words % np.uint64(parts)).astype(np.int64), np.repeat(every, rare_sizes), ids, held, True)
+        out = _deal(pairs, _part(np.where(frequent, pairs, context), parts), np.repeat(every, sizes), ids, held, False)
+        out += _deal(words, _part(words, parts), np.repeat(every, rare_sizes), ids, held, True)
         return [pa.array(c, k) for c, k in zip(zip(*out), (pa.int32(), pa.bool_(), *[pa.binary()] * 4))]
 
     return map_batches(docs, rows, _POSTINGS, at_once=DOCS_AT_ONCE).repartitionById(parts, F.col("part"))
@@ -250,6 +255,7 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     training = flagged.where("not held")
     vocabulary = learn_vocabulary(training.withColumnRenamed("key", "doc_id"))
     shared = spark.sparkContext.broadcast(vocabulary)
+    totals = ["n_tokens", "n_known", "base_score", "score"]
     n_kinds = LARGEST_DISCOUNTED + 1
     names = ["context", *[f"kind{r}" for r in range(1, n_kinds + 1)], "beyond", "total", "share"]
 
@@ -268,6 +274,8 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         build_model(vocabulary, np.column_stack([by_context[n].to_numpy() for n in names])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums by document over the keys of a partition, packed for the partition that adds them up."""
+        documents, sums_of = [np.zeros(0, dtype=np.int64)], [np.zeros((0, len(totals)))]
         for rare, (keys, ids, held) in _gather(batches).items():
             distinct, where, counts = _training_counts(keys, held)
             known = model.value.vocabulary
@@ -275,19 +283,36 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                 base, logs, seen = known.base_log(counts), known.rare_log(counts), counts > 0
             else:
                 word = distinct & 0xFFFF
-                numbered = word < known.rare
-                base = np.where(numbered, known.base_log(np.append(known.counts, 0))[word], 0)
-                logs, seen = model.value.pair_log(distinct, counts), numbered
-            documents, at = np.unique(ids, return_inverse=True)
-            add = lambda values: np.bincount(at, weights=values[where], minlength=len(documents))
-            tokens = np.zeros(len(documents)) if rare else np.bincount(at)
+                seen = word < known.rare
+                base = np.where(seen, known.base_log(np.append(known.counts, 0))[word], 0)
+                logs = model.value.pair_log(distinct, counts)
+            own, at = np.unique(ids, return_inverse=True)
+            tokens = np.zeros(len(own)) if rare else np.bincount(at)
+            documents.append(own)
+            sums_of.append(np.column_stack([tokens, *(np.bincount(at, weights=v[where]) for v in (seen, base, logs))]))
+        ids, values = np.concatenate(documents), np.concatenate(sums_of)
+        target = _part(ids.view(np.uint64), parts)
+        order = np.argsort(target, kind="stable")
+        rows = [(int(target[order[start]]), ids[order[start:start + size]].tobytes(),
+                 values[order[start:start + size]].tobytes()) for start, size in zip(*_runs(target[order]))]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(
+                [("part", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = [row for batch in batches for row in zip(batch["docs"].to_pylist(), batch["sums"].to_pylist())]
+        if packed:
+            ids, at = np.unique(np.frombuffer(b"".join(d for d, _ in packed), np.int64), return_inverse=True)
+            values = np.frombuffer(b"".join(v for _, v in packed)).reshape(-1, len(totals))
+            columns = [np.bincount(at, weights=column) for column in values.T]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(documents), pa.array(tokens.astype(np.int64)), pa.array(add(seen).astype(np.int64)),
-                 pa.array(add(base)), pa.array(add(logs))], names=["key", "n_tokens", "n_known", "base_score", "score"])
+                [pa.array(ids), *(pa.array(np.rint(c).astype(np.int64)) for c in columns[:2]), *map(pa.array, columns[2:])],
+                names=["key", *totals])
 
     return (_postings(flagged, vocabulary, parts)
-            .mapInArrow(score, "key long, n_tokens long, n_known long, base_score double, score double")
-            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+            .mapInArrow(score, "part long, docs binary, sums binary")
+            .repartitionById(parts, F.col("part").cast("int"))
+            .mapInArrow(add_up, "key long, n_tokens long, n_known long, base_score double, score double")
             .select(F.when(F.col("key") != no_id, F.col("key")).alias("doc_id"), "n_tokens", "n_known",
                     F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
