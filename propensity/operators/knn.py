@@ -1,34 +1,34 @@
-"""Nearest-neighbour scoring without emitting row pairs.
-
-Exact search: train and query rows are hashed into blocks; every (query
-block, train block) pair meets in one ``cogroup`` group, where NumPy computes
-the distances of that block pair in small chunks and keeps only each query
-row's k best (distance, train id) - ties at equal distance go to the smaller
-id, so the union of per-block winners always contains the global winners.
-A window over those k x blocks candidates per query row finishes the job.
-Replication is one copy of each query row per train block and one copy of
-each train row per query block; block sizes bound a group's memory.
-
-Approximate search (``approx=True``): train rows are clustered with MLlib
-KMeans; each query row is sent only to the train rows of its ``probes``
-nearest clusters (an inverted-file index), and the same exact per-block
-search runs inside those candidates.
+"""Nearest-neighbour scoring that searches only the cells that can hold a neighbour.
+
+Train rows are put into cells, each around one of about sqrt(n) train rows. A
+query row first searches its nearest cells, which gives a distance within which
+its k neighbours must lie. It then visits only those other cells whose centre
+distance minus radius is within that distance, so the result is exact; with a
+``tolerance`` above 0 it visits fewer, and no neighbour is more than that share
+farther away than the exact one.
+
+Rows meet per cell in ``cogroup``; cells with many rows are split into blocks, and
+only each query row's k best leave a task. Of train rows with equal features only
+the k smallest ids can be neighbours, so a point shared by many rows stays small.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.session import work_dir
+
 CAND_SCHEMA = "qid long, tid long, d double, label double"
 
 # Squared distances are rounded before ranking so that mathematically equal
-# distances compare equal whatever the floating-point summation order.
+# distances compare equal whatever the floating-point summation order. Bounds
+# allow for the rounding.
 DIST_DECIMALS = 9
+SLACK = 1e-6
+CHUNK = 512
 
 
 def _block_topk(k: int, cols: list[str], chunk: int = 64):
@@ -36,12 +36,11 @@ def _block_topk(k: int, cols: list[str], chunk: int = 64):
         if q.empty or t.empty:
             return pd.DataFrame({"qid": [], "tid": [], "d": [], "label": []})
         Q = q[cols].to_numpy(dtype=np.float64)
+        t = t.sort_values("teacher_id")
         T = t[cols].to_numpy(dtype=np.float64)
         tid = t["teacher_id"].to_numpy(dtype=np.int64)
         tlab = t["label"].to_numpy(dtype=np.float64)
         qid = q["teacher_id"].to_numpy(dtype=np.int64)
-        order_t = np.argsort(tid, kind="stable")
-        T, tid, tlab = T[order_t], tid[order_t], tlab[order_t]
         kk = min(k, len(tid))
         out_q, out_t, out_d, out_l = [], [], [], []
         for s in range(0, len(Q), chunk):
@@ -59,61 +58,112 @@ def _block_topk(k: int, cols: list[str], chunk: int = 64):
     return run
 
 
-def _candidates(train: DataFrame, query: DataFrame, cols: list[str], k: int,
-                train_block: int, query_block: int, n_train: int, n_query: int,
-                key: list[str] | None = None) -> DataFrame:
-    bt = max(1, math.ceil(n_train / train_block))
-    bq = max(1, math.ceil(n_query / query_block))
-    key = key or []
-    # Fresh aliases: both sides usually come from one cached table, and the
-    # co-grouped plan must not see the same attributes on both sides.
-    t = train.select(*[F.col(c).alias(c) for c in [*key, "teacher_id", "label", *cols]]).withColumns({
-        "_tb": F.pmod(F.xxhash64("teacher_id"), F.lit(bt)).cast("int"),
-        "_qb": F.explode(F.sequence(F.lit(0), F.lit(bq - 1))),
-    })
-    q = query.select(*[F.col(c).alias(c) for c in [*key, "teacher_id", *cols]]).withColumns({
-        "_qb": F.pmod(F.xxhash64("teacher_id"), F.lit(bq)).cast("int"),
-        "_tb": F.explode(F.sequence(F.lit(0), F.lit(bt - 1))),
-    })
-    g = [*key, "_qb", "_tb"]
-    return q.groupBy(*g).cogroup(t.groupBy(*g)).applyInPandas(_block_topk(k, cols), CAND_SCHEMA)
-
-
-def _vote(cand: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("d", "tid")
-    top = cand.dropDuplicates(["qid", "tid"]).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    scored = top.groupBy("qid").agg(F.avg("label").alias("score"))
+def _centre_distances(pdf: pd.DataFrame, cols: list[str], centres: np.ndarray):
+    """Yield slices of the rows with their distances to every centre."""
+    for s in range(0, len(pdf), CHUNK):
+        part = pdf.iloc[s:s + CHUNK]
+        X = part[cols].to_numpy(dtype=np.float64)
+        sq = (X ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1)[None, :] - 2 * X @ centres.T
+        yield part, np.sqrt(np.maximum(sq, 0.0))
+
+
+class Cells:
+    """Train rows by cell; centres, radii and sizes (about sqrt(n) of each) are held by the driver."""
+
+    def __init__(self, train: DataFrame, cols: list[str], k: int):
+        work_dir(train.sparkSession)
+        self.cols, self.k = cols, k
+        # An unordered prefix of the ids' hashes is a random sample of the rows.
+        n = train.count()
+        picked = train.orderBy(F.xxhash64("teacher_id"), "teacher_id").limit(max(1, int(n ** 0.5))).select(*cols)
+        centres = np.unique(picked.toPandas().to_numpy(dtype=np.float64).reshape(-1, len(cols)), axis=0)
+        self.centres = centres
+
+        def assign(batches):
+            for pdf in batches:
+                for part, d in _centre_distances(pdf, cols, centres):
+                    yield part.assign(cell=d.argmin(axis=1), distance=d.min(axis=1))
+
+        same_point = Window.partitionBy(*cols).orderBy("teacher_id")
+        rows = (train.select("teacher_id", "label", *cols).withColumn("_r", F.row_number().over(same_point))
+                .where(F.col("_r") <= k).drop("_r"))
+        fields = ", ".join(["teacher_id long", "label double", *[f"`{c}` double" for c in cols], "cell int", "distance double"])
+        self.rows = rows.mapInPandas(assign, fields).checkpoint()
+        self.radii, self.sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=np.int64)
+        for r in self.rows.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect():
+            self.radii[r.cell], self.sizes[r.cell] = r.radius, r.n
+
+    def visits(self, query: DataFrame, tolerance: float | None = None) -> DataFrame:
+        """One row per query row and cell to search.
+
+        Without ``tolerance``: the nearest cells that together hold k rows. With it:
+        the other cells that may hold a row nearer than sqrt(``bound``) / (1 + tolerance).
+        """
+        cols, k, centres, radii, sizes = self.cols, self.k, self.centres, self.radii, self.sizes
+
+        def choose(batches):
+            for pdf in batches:
+                for part, d in _centre_distances(pdf, cols, centres):
+                    order = d.argsort(axis=1, kind="stable")
+                    held = sizes[order]
+                    nearest = np.zeros(d.shape, dtype=bool)
+                    np.put_along_axis(nearest, order, (held.cumsum(axis=1) - held < k), axis=1)
+                    if tolerance is None:
+                        wanted = nearest
+                    else:
+                        reach = part["bound"].to_numpy()[:, None] / (1 + tolerance) ** 2 + SLACK
+                        wanted = ~nearest & (np.maximum(d - radii, 0.0) ** 2 <= reach)
+                    row, cell = np.nonzero(wanted & (sizes > 0))
+                    yield part.iloc[row][["teacher_id", *cols]].assign(cell=cell)
+
+        fields = ", ".join(["teacher_id long", *[f"`{c}` double" for c in cols], "cell int"])
+        return query.mapInPandas(choose, fields)
+
+    def search(self, visits: DataFrame, train_block: int, query_block: int) -> DataFrame:
+        """The k best train rows of each visit's cell (of each block of it, where there are several)."""
+        def blocks(df, name, size):
+            return df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+        # One row per cell, about sqrt(n) in all.
+        shape = F.broadcast(blocks(visits, "n_qb", query_block).join(blocks(self.rows, "n_tb", train_block), "cell"))
+
+        def spread(df, own, n_own, other, n_other):
+            return df.join(shape, "cell").withColumns({
+                own: F.pmod(F.xxhash64("teacher_id"), F.col(n_own)).cast("int"),
+                other: F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))})
+
+        # Fresh aliases: both sides may come from one table, and the co-grouped
+        # plan must not see the same attributes on both.
+        keys = ["cell", "qb", "tb"]
+        q = spread(visits, "qb", "n_qb", "tb", "n_tb").select(*[F.col(c).alias(c) for c in [*keys, "teacher_id", *self.cols]])
+        t = spread(self.rows, "tb", "n_tb", "qb", "n_qb").select(
+            *[F.col(c).alias(c) for c in [*keys, "teacher_id", "label", *self.cols]])
+        return q.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(_block_topk(self.k, self.cols), CAND_SCHEMA)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("qid").orderBy("d", "tid")
+    return found.withColumn("_r", F.row_number().over(nearest_first)).where(F.col("_r") <= k).drop("_r")
+
+
+def knn_scores(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5, tolerance: float = 0.0,
+               train_block: int = 20_000, query_block: int = 2_000) -> DataFrame:
+    """k-NN vote: per query row, mean label of its k nearest train rows
+    (Euclidean over ``cols``, equal distances to the smaller teacher_id).
+
+    Exact with ``tolerance`` 0. With fewer than k train rows all of them vote.
+    """
+    cells = Cells(train, cols, k)
+    query = query.select("teacher_id", *cols)
+    near = _best(cells.search(cells.visits(query), train_block, query_block), k).checkpoint()
+    bound = near.groupBy(F.col("qid").alias("teacher_id")).agg(F.max("d").alias("bound"))
+    far = cells.search(cells.visits(query.join(bound, "teacher_id"), tolerance), train_block, query_block)
+    scored = _best(near.unionByName(far), k).groupBy("qid").agg(F.avg("label").alias("score"))
     return scored.select(F.col("qid").alias("teacher_id"), "score",
                          (F.col("score") > 0.5).cast("int").alias("prediction"))
 
 
-def knn_scores(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-               train_block: int = 20_000, query_block: int = 2_000) -> DataFrame:
-    """Exact k-NN vote: per query row, mean label of its k nearest train rows
-    (Euclidean over ``cols``, equal distances to the smaller teacher_id)."""
-    n_train, n_query = train.count(), query.count()
-    cand = _candidates(train, query, cols, k, train_block, query_block, n_train, n_query)
-    return _vote(cand, k)
-
-
 def approx_knn_scores(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-                      clusters: int | None = None, probes: int = 3, seed: int = 42,
-                      train_block: int = 20_000, query_block: int = 2_000) -> DataFrame:
-    """k-NN vote searching only the train rows of each query row's ``probes``
-    nearest KMeans clusters. Every neighbour set is k distinct train rows."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    n_train, n_query = train.count(), query.count()
-    c = clusters or max(2, min(64, int(math.sqrt(n_train) / 4)))
-    va = VectorAssembler(inputCols=cols, outputCol="_v")
-    km = KMeans(k=c, seed=seed, featuresCol="_v", predictionCol="_c").fit(va.transform(train))
-    centers = np.array([list(x) for x in km.clusterCenters()])
-    t = km.transform(va.transform(train)).drop("_v")
-    # The query row's probe clusters: the nearest ``probes`` centres.
-    dist = [F.aggregate(F.array(*[(F.col(col) - float(centers[j][i])) ** 2 for i, col in enumerate(cols)]),
-                        F.lit(0.0), lambda a, x: a + x) for j in range(len(centers))]
-    ranked = F.array_sort(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("c")) for j, d in enumerate(dist)]))
-    q = query.withColumn("_c", F.explode(F.transform(F.slice(ranked, 1, probes), lambda s: s["c"])))
-    cand = _candidates(t, q, cols, k, train_block, query_block, n_train, n_query * probes, key=["_c"])
-    return _vote(cand, k)
+                      tolerance: float = 0.5) -> DataFrame:
+    """k-NN vote that skips cells unlikely to hold a nearer row; every vote has k distinct train rows."""
+    return knn_scores(train, query, cols, k, tolerance)

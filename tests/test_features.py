@@ -163,5 +163,5 @@ def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
 
 
 def test_job_registry_lists_callables():
-    from propensity.jobs import JOBS
+    from propensity.__main__ import JOBS
     assert all(callable(f) for f in JOBS.values()) and "build_features" in JOBS
