@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from propensity.operators import metrics as MX
 from propensity.operators import prepare as PR
 from propensity.operators.models import DEFAULTS, MAX_DEPTH, MODELS, SEED, TREE_MODELS, Fitted, learner
-from propensity.plans.features import features
+from propensity.plans.features import features, features_from_raw
 from propensity import __version__
 from propensity.session import job_dir, work_dir
 from propensity.sources.store import CommitConflict, VersionedTable
@@ -355,13 +355,18 @@ def run_for(spark: SparkSession, root: str) -> Run:
     with _guard:
         if stamp in _by_stamp:
             return _by_stamp[stamp]
-    feat = features(spark, root)
-    fp = fingerprint(feat)
-    base = job_dir(spark, f"training/{__version__}-{CODE_STAMP}-{fp}")
+    run = run_over(spark, features(spark, root))
+    with _guard:
+        _by_stamp[stamp] = run
+    return run
+
+
+def run_over(spark: SparkSession, feat: DataFrame) -> Run:
+    """The training run of a feature table, found by its content."""
+    base = job_dir(spark, f"training/{__version__}-{CODE_STAMP}-{fingerprint(feat)}")
     with _guard:
         if base not in _runs:
             _runs[base] = Run(spark, feat, base)
-        _by_stamp[stamp] = _runs[base]
         return _runs[base]
 
 
@@ -622,16 +627,19 @@ def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None = None) -> DataFrame:
-    """Whole run: ingest the export files, build features from the registry
-    tables, compare and tune the models, evaluate the ensemble and the final
-    model on test, and write the result tables; returns the run report."""
+    """Whole run: ingest the export files, add their records to the registry
+    tables, build features from both, compare and tune the models, evaluate the
+    ensemble and the final model on test, and write the result tables; returns
+    the run report."""
     from propensity.plans.ingest import ingest_exports
     from propensity.sources.store import replace_table
-    from propensity.sources.tables import read_table
+    from propensity.sources.tables import read_registry, read_table
 
     out = results_dir or job_dir(spark, "engagement_model_run", fresh=True)
-    ingest_exports(spark, read_table(spark, root, "export_files"), f"{out}/ingested")
-    run = run_for(spark, root)
+    ingested = ingest_exports(spark, read_table(spark, root, "export_files"), f"{out}/ingested")
+    raw = {name: rows.unionByName(ingested[name].withColumnRenamed("exported_at", "export_at").select(*rows.columns))
+           for name, rows in read_registry(spark, root).items()}
+    run = run_over(spark, features_from_raw(raw))
     replace_table(spark, select_model(run), f"{out}/selection")
     replace_table(spark, run.leaderboard(), f"{out}/leaderboard")
     replace_table(spark, cross_validation_spread(run), f"{out}/cross_validation_spread")
