@@ -36,6 +36,11 @@ SEED = 42
 # Unlimited depth is capped at MLlib's maximum.
 MAX_DEPTH = 30
 
+# Labelled rows that a tree model is fitted on, about. A tree grown without a depth
+# limit gains nodes with its rows, and all nodes are held by the driver. Of a larger
+# training set, the rows whose hashed id falls in the matching share are used.
+MAX_TREE_ROWS = 2_000_000
+
 # Default settings of each candidate.
 DEFAULTS = {
     "logistic_regression": {"C": 1.0, "maxIter": 1000},
@@ -129,10 +134,13 @@ class Fitted:
 
 
 class Learner:
-    """An unfitted candidate with its settings."""
+    """An unfitted candidate with its settings.
+
+    ``max_tree_rows`` bounds the labelled rows of tree models; the others use all.
+    """
 
-    def __init__(self, name: str, cols: list[str], params: dict | None = None):
-        self.name, self.cols = name, cols
+    def __init__(self, name: str, cols: list[str], params: dict | None = None, max_tree_rows: int = MAX_TREE_ROWS):
+        self.name, self.cols, self.max_tree_rows = name, cols, max_tree_rows
         self.params = {**DEFAULTS[name], **(params or {})}
 
     def fit(self, train: DataFrame, n_train: int | None = None) -> Fitted:
@@ -143,10 +151,12 @@ class Learner:
             return Fitted(self.name, self.cols, self.params,
                           model=KernelSVM(self.cols, C=float(self.params["C"]), seed=SEED).fit(train))
         n = n_train if n_train is not None else train.count()
+        if self.name in TREE_MODELS and n > self.max_tree_rows:
+            train = train.where(F.pmod(F.xxhash64("teacher_id", F.lit(SEED)), F.lit(n)) < self.max_tree_rows)
         pipe = Pipeline(stages=[VectorAssembler(inputCols=self.cols, outputCol="features"),
                                 _mllib(self.name, self.params, n)])
         return Fitted(self.name, self.cols, self.params, model=pipe.fit(train))
 
 
-def learner(name: str, cols: list[str], params: dict | None = None) -> Learner:
-    return Learner(name, cols, params)
+def learner(name: str, cols: list[str], params: dict | None = None, max_tree_rows: int = MAX_TREE_ROWS) -> Learner:
+    return Learner(name, cols, params, max_tree_rows)

@@ -16,15 +16,14 @@ CHILD_COUNTS = SCHOOL_COUNTS + STUDENT_COUNTS
 
 
 def school_rollup(schools: DataFrame) -> DataFrame:
-    """Per non-null teacher_id: schools with an id, and records with a completion."""
-    return (
-        schools.where(F.col("teacher_id").isNotNull())
-        .groupBy("teacher_id")
-        .agg(
-            F.count("school_id").alias("n_schools"),
-            F.count("completed_raw").alias("n_schools_done"),
-        )
-    )
+    """Per non-null teacher_id: schools with an id, and records with a completion.
+
+    Without ``completed_raw`` only the schools are counted.
+    """
+    counts = [F.count("school_id").alias("n_schools")]
+    if "completed_raw" in schools.columns:
+        counts.append(F.count("completed_raw").alias("n_schools_done"))
+    return schools.where(F.col("teacher_id").isNotNull()).groupBy("teacher_id").agg(*counts)
 
 
 def student_rollup(students: DataFrame) -> DataFrame:
@@ -33,18 +32,15 @@ def student_rollup(students: DataFrame) -> DataFrame:
     Grades compare exactly (case, spaces and Unicode form matter); null and
     empty grades are not counted. The distinct count is planned by Spark as a
     two-level aggregate on (teacher_id, grade) then teacher_id, which keeps
-    the bulk-upload teacher's rows spread over many tasks.
+    the bulk-upload teacher's rows spread over many tasks. The counts of an
+    absent ``completed_raw`` or ``grade`` are left out.
     """
-    grade = F.when(F.col("grade") != "", F.col("grade"))
-    return (
-        students.where(F.col("teacher_id").isNotNull())
-        .groupBy("teacher_id")
-        .agg(
-            F.count("student_id").alias("n_students"),
-            F.count("completed_raw").alias("n_students_done"),
-            F.count_distinct(grade).alias("n_grades"),
-        )
-    )
+    counts = [F.count("student_id").alias("n_students")]
+    if "completed_raw" in students.columns:
+        counts.append(F.count("completed_raw").alias("n_students_done"))
+    if "grade" in students.columns:
+        counts.append(F.count_distinct(F.when(F.col("grade") != "", F.col("grade"))).alias("n_grades"))
+    return students.where(F.col("teacher_id").isNotNull()).groupBy("teacher_id").agg(*counts)
 
 
 def attach_rollups(teachers: DataFrame, rollups: list[DataFrame], key: str = "teacher_id") -> DataFrame:
@@ -64,7 +60,7 @@ def attach_rollups(teachers: DataFrame, rollups: list[DataFrame], key: str = "te
 
 def fill_counts(df: DataFrame, cols: list[str] = CHILD_COUNTS) -> DataFrame:
     """Counts that are null (no child rows) become 0."""
-    return df.fillna(0, subset=cols)
+    return df.fillna(0, subset=[c for c in cols if c in df.columns])
 
 
 def engagement_label(n_schools: str = "n_schools", n_students: str = "n_students"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators import metrics as MX
-from propensity.plans.features import features, materialized_features
+from propensity.plans.features import features
 
 
 def stand_in_scores(feat: DataFrame) -> DataFrame:
@@ -19,34 +19,38 @@ def stand_in_scores(feat: DataFrame) -> DataFrame:
                        F.col("profile_complete").alias("prediction"), F.col("state_rate").alias("score"))
 
 
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return stand_in_scores(features(spark, root, ["teacher_id", "engaged", "profile_complete", "state_rate"]))
+
+
 def classification_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the engaged class."""
-    return MX.classification_metrics(stand_in_scores(features(spark, root)))
+    return MX.classification_metrics(_scores(spark, root))
 
 
 def confusion_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows by actual and predicted class, all four cells."""
-    return MX.confusion_matrix(stand_in_scores(features(spark, root)))
+    return MX.confusion_matrix(_scores(spark, root))
 
 
 def confusion_normalised_job(spark: SparkSession, root: str) -> DataFrame:
     """Confusion cells as shares of their actual class."""
-    return MX.confusion_matrix(stand_in_scores(features(spark, root)), normalise=True)
+    return MX.confusion_matrix(_scores(spark, root), normalise=True)
 
 
 def roc_auc_job(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC area, ties counting half."""
-    return MX.roc_auc(stand_in_scores(materialized_features(spark, root)))
+    return MX.roc_auc(_scores(spark, root))
 
 
 def roc_curve_job(spark: SparkSession, root: str) -> DataFrame:
     """ROC points with collinear points dropped."""
-    return MX.roc_curve(stand_in_scores(materialized_features(spark, root)))
+    return MX.roc_curve(_scores(spark, root))
 
 
 def approx_roc_auc_job(spark: SparkSession, root: str) -> DataFrame:
     """ROC area from score histograms."""
-    return MX.approx_roc_auc(stand_in_scores(materialized_features(spark, root)))
+    return MX.approx_roc_auc(_scores(spark, root))
 
 
 CLASSIFICATION_METRICS_SQL_BODY = """

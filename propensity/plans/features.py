@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from propensity.functions import dates as D
 from propensity.functions.text import has_text, state_key
-from propensity.operators.encodings import attach_state_encodings
+from propensity.operators.encodings import STATE_COLUMNS, attach_state_encodings
 from propensity.operators.rollups import (
+    CHILD_COUNTS,
     attach_rollups,
     engagement_label,
     fill_counts,
@@ -24,6 +25,7 @@ from propensity.operators.rollups import (
     student_rollup,
 )
 from propensity.operators.versions import latest_versions
+from propensity.session import work_dir
 from propensity.sources.tables import KEYS, read_registry, read_table
 
 FEATURE_COLUMNS = [
@@ -36,6 +38,16 @@ FEATURE_COLUMNS = [
 REGISTRATION_COLUMNS = ["registered_at", "reg_month", "reg_weekday", "reg_day", "reg_hour", "day_period"]
 BIRTH_COLUMNS = ["born_at", "age", "age_band"]
 
+# The features that each raw column is read for; ids and export times are always read.
+READ_FOR = {
+    "state": {"state", "has_state", "profile_complete", *STATE_COLUMNS},
+    "city": {"has_city", "profile_complete"},
+    "registered_raw": set(REGISTRATION_COLUMNS),
+    "born_raw": set(BIRTH_COLUMNS),
+    "completed_raw": {"n_schools_done", "n_students_done"},
+    "grade": {"n_grades"},
+}
+
 
 # --------------------------------------------------------------------------
 # Pure transforms
@@ -46,6 +58,17 @@ def current(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: latest_versions(df, KEYS[name]) for name, df in raw.items()}
 
 
+def current_for(raw: dict[str, DataFrame], columns: list[str]) -> dict[str, DataFrame]:
+    """As ``current``, without the raw columns that none of the features ``columns`` needs.
+
+    The version merge packs whole rows, so columns have to go before it to stay
+    out of the scans and the shuffles. Rows equal in key and export time are
+    copies, so the remaining values are the same.
+    """
+    unused = [c for c, wanted in READ_FOR.items() if not wanted & set(columns)]
+    return current({name: df.drop(*unused) for name, df in raw.items()})
+
+
 def temporal_features(teachers: DataFrame) -> DataFrame:
     """Append registration-time and age features.
 
@@ -68,11 +91,11 @@ def temporal_features(teachers: DataFrame) -> DataFrame:
 
 
 def presence_flags(teachers: DataFrame) -> DataFrame:
-    """Append has_city, has_state and profile_complete (never null)."""
-    return teachers.withColumns({
-        "has_city": has_text("city"),
-        "has_state": has_text("state"),
-    }).withColumn("profile_complete", ((F.col("has_city") == 1) & (F.col("has_state") == 1)).cast("int"))
+    """Append has_city, has_state and profile_complete (never null), as far as their columns are there."""
+    flags = {f"has_{c}": has_text(c) for c in ("city", "state") if c in teachers.columns}
+    if len(flags) == 2:
+        flags["profile_complete"] = flags["has_city"] * flags["has_state"]
+    return teachers.withColumns(flags) if flags else teachers
 
 
 def child_counts(cur: dict[str, DataFrame]) -> DataFrame:
@@ -90,31 +113,35 @@ def labelled_counts(cur: dict[str, DataFrame]) -> DataFrame:
 
 def base_features(cur: dict[str, DataFrame]) -> DataFrame:
     """Per current teacher: every feature that depends on that teacher alone
-    (counts, label, dates, flags, state key) - all but the state encodings."""
-    teachers = cur["teachers"].select("teacher_id", "state", "city", "registered_raw", "born_raw")
+    (counts, label, dates, flags, state key) - all but the state encodings.
+    Features of absent raw columns are left out."""
     base = attach_rollups(
-        teachers,
+        cur["teachers"].drop("export_at"),
         [school_rollup(cur["schools"]), student_rollup(cur["students"])],
     )
     base = fill_counts(base).withColumn("engaged", engagement_label())
-    base = presence_flags(temporal_features(base)).withColumn("state", state_key("state"))
+    base = presence_flags(temporal_features(base))
+    if "state" in base.columns:
+        base = base.withColumn("state", state_key("state"))
     return base.select(*[c for c in FEATURE_COLUMNS if c in base.columns])
 
 
-def feature_table(cur: dict[str, DataFrame]) -> DataFrame:
-    """One row per current teacher with the columns of ``FEATURE_COLUMNS``.
+def feature_table(cur: dict[str, DataFrame], columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """One row per current teacher with the given columns of ``FEATURE_COLUMNS``.
 
     The per-teacher base is read twice (per-state totals and the join back).
     It is checkpointed once to the shared checkpoint folder, so the raw
     tables are scanned, merged and rolled up once instead of once per use;
     the checkpoint holds one row per teacher, far less than the child tables.
+    Without state encodings among ``columns`` there is one read and no checkpoint.
+    Features whose raw columns ``cur`` lacks are left out.
     """
-    from propensity.session import work_dir
-
-    base = base_features(cur)
-    work_dir(base.sparkSession)
-    out = attach_state_encodings(base.checkpoint())
-    return out.select(*[c for c in FEATURE_COLUMNS if c in out.columns])
+    out = base_features(cur)
+    if set(columns) & set(STATE_COLUMNS):
+        work_dir(out.sparkSession)
+        read = {"state", "engaged", "n_schools", "n_students", *columns}
+        out = attach_state_encodings(out.select(*[c for c in out.columns if c in read]).checkpoint())
+    return out.select(*[c for c in columns if c in out.columns])
 
 
 def features_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
@@ -125,23 +152,13 @@ def features_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
 # Jobs over a folder of raw tables
 # --------------------------------------------------------------------------
 
-def _cur(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return current(read_registry(spark, root))
-
-
-def features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table over the raw tables under ``root`` (lazy, not written)."""
-    return feature_table(_cur(spark, root))
+def _cur(spark: SparkSession, root: str, columns: list[str]) -> dict[str, DataFrame]:
+    return current_for(read_registry(spark, root), columns)
 
 
-def materialized_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table checkpointed to the shared checkpoint folder, for jobs
-    that read it several times (lineage cut once instead of re-running the
-    version merges and rollups per use)."""
-    from propensity.session import work_dir
-
-    work_dir(spark)
-    return features(spark, root).checkpoint()
+def features(spark: SparkSession, root: str, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """The given columns of the feature table over the raw tables under ``root`` (lazy, not written)."""
+    return feature_table(_cur(spark, root, columns), columns)
 
 
 def upsert_teachers_view(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
@@ -166,22 +183,22 @@ def student_rollup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def join_child_rollups_job(spark: SparkSession, root: str) -> DataFrame:
     """Every current teacher with the five counts, null where there are no records."""
-    return child_counts(_cur(spark, root))
+    return child_counts(_cur(spark, root, CHILD_COUNTS))
 
 
 def fill_missing_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Every current teacher with the five counts, 0 where there are no records."""
-    return fill_counts(child_counts(_cur(spark, root)))
+    return fill_counts(child_counts(_cur(spark, root, CHILD_COUNTS)))
 
 
 def engagement_label_job(spark: SparkSession, root: str) -> DataFrame:
     """1 for teachers with at least one school or student, else 0."""
-    return labelled_counts(_cur(spark, root)).select("teacher_id", "engaged")
+    return labelled_counts(_cur(spark, root, ["engaged"])).select("teacher_id", "engaged")
 
 
 def label_distribution_job(spark: SparkSession, root: str) -> DataFrame:
     """Teachers per label value and each class's share of all teachers."""
-    labels = labelled_counts(_cur(spark, root))
+    labels = labelled_counts(_cur(spark, root, ["engaged"]))
     counts = labels.groupBy("engaged").agg(F.count(F.lit(1)).alias("n"))
     total = F.broadcast(counts.agg(F.sum("n").alias("_total")))
     return counts.crossJoin(total).select(
@@ -255,16 +272,14 @@ def frequency_encoding_job(spark: SparkSession, root: str) -> DataFrame:
 
 def target_encoding_job(spark: SparkSession, root: str) -> DataFrame:
     """Each teacher's state encoded as that state's unsmoothed engagement rate."""
-    return features(spark, root).select("teacher_id", "state_rate")
+    return features(spark, root, ["teacher_id", "state_rate"])
 
 
 def group_mean_encoding_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean schools and students per teacher of each teacher's state."""
-    return features(spark, root).select("teacher_id", "state_avg_schools", "state_avg_students")
+    return features(spark, root, ["teacher_id", "state_avg_schools", "state_avg_students"])
 
 
 def join_group_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """All per-state statistics attached to each teacher in one pass."""
-    return features(spark, root).select(
-        "teacher_id", "state", "state_count", "state_rate", "state_avg_schools", "state_avg_students"
-    )
+    return features(spark, root, ["teacher_id", "state", *STATE_COLUMNS])

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.plans.features import features
+from propensity.functions.text import state_key
+from propensity.plans.features import current_for, features
+from propensity.sources.tables import read_registry
 
 
 def state_engagement_summary(feat: DataFrame) -> DataFrame:
@@ -63,22 +65,25 @@ def engagement_funnel(feat: DataFrame) -> DataFrame:
 
 def engagement_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     """Per state: teachers reaching each registration step, and their shares."""
-    return engagement_funnel(features(spark, root))
+    return engagement_funnel(features(
+        spark, root, ["state", "engaged", "n_schools", "n_students", "n_schools_done", "n_students_done"]))
 
 
 def state_engagement_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per state: share of teachers who engage and mean schools and students per teacher."""
-    return state_engagement_summary(features(spark, root))
+    return state_engagement_summary(features(spark, root, ["state", "engaged", "n_schools", "n_students"]))
 
 
 def cohort_engagement_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """Engagement and student completion by registration-month cohort."""
-    return cohort_engagement_by_month(features(spark, root))
+    return cohort_engagement_by_month(features(
+        spark, root, ["reg_month", "engaged", "n_students", "n_students_done"]))
 
 
 def engagement_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     """Engagement rate and mean students by age band and period of the day."""
-    return engagement_by_segment(features(spark, root))
+    return engagement_by_segment(features(
+        spark, root, ["age_band", "day_period", "engaged", "n_students", "n_students_done"]))
 
 
 def approx_distinct_students_by_state(cur: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
@@ -92,8 +97,6 @@ def approx_distinct_students_by_state(cur: dict[str, DataFrame], lg_k: int = 14)
     With lg_k = 14 the relative standard error is about 0.8 %, and small
     counts are held exactly by the sketch's list mode.
     """
-    from propensity.functions.text import state_key
-
     per_teacher = (cur["students"].where(F.col("teacher_id").isNotNull() & F.col("student_id").isNotNull())
                    .groupBy("teacher_id").agg(F.hll_sketch_agg("student_id", lg_k).alias("_sk")))
     teachers = cur["teachers"].select("teacher_id", state_key("state").alias("state"))
@@ -104,10 +107,7 @@ def approx_distinct_students_by_state(cur: dict[str, DataFrame], lg_k: int = 14)
 
 def approx_distinct_students_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct students registered per state, for dashboards."""
-    from propensity.operators.versions import latest_versions
-    from propensity.sources.tables import KEYS, read_registry
-    cur = {n: latest_versions(df, KEYS[n]) for n, df in read_registry(spark, root).items()}
-    return approx_distinct_students_by_state(cur)
+    return approx_distinct_students_by_state(current_for(read_registry(spark, root), ["state"]))
 
 
 def state_cohort_matrix(feat: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def state_cohort_matrix(feat: DataFrame) -> DataFrame:
 
 def state_cohort_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Engagement by state and registration month together, to tell regional effects from sign-up timing."""
-    return state_cohort_matrix(features(spark, root))
+    return state_cohort_matrix(features(spark, root, ["state", "reg_month", "engaged"]))
 
 
 def student_grade_mix(cur: dict[str, DataFrame]) -> DataFrame:
@@ -134,8 +134,6 @@ def student_grade_mix(cur: dict[str, DataFrame]) -> DataFrame:
     Records are counted per teacher before they meet the teachers' states, so a
     teacher with very many students adds only a few rows.
     """
-    from propensity.functions.text import state_key
-
     grade = F.nullif(F.lower(F.trim(F.regexp_replace("grade", r"(?U)\s+", " "))), F.lit(""))
     per_teacher = (cur["students"].where("student_id is not null").groupBy("teacher_id", grade.alias("grade"))
                    .agg(F.count("*").alias("n")))
@@ -146,6 +144,4 @@ def student_grade_mix(cur: dict[str, DataFrame]) -> DataFrame:
 
 def student_grade_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of registered students in each school year per state, for outreach planning."""
-    from propensity.plans.features import current
-    from propensity.sources.tables import read_registry
-    return student_grade_mix(current(read_registry(spark, root)))
+    return student_grade_mix(current_for(read_registry(spark, root), ["state", "n_grades"]))

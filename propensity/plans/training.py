@@ -376,12 +376,12 @@ def _arr(kept: list[str]):
 
 def feature_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of the twelve candidate features and which are kept."""
-    return PR.feature_coverage(features(spark, root))
+    return PR.feature_coverage(features(spark, root, PR.CANDIDATES))
 
 
 def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Kept features as an array per teacher, with the label."""
-    feat = features(spark, root)
+    feat = features(spark, root, ["teacher_id", "engaged", *PR.CANDIDATES])
     return PR.feature_matrix(feat, PR.kept_features(PR.feature_coverage(feat)))
 
 

@@ -1,6 +1,7 @@
 """Feature-table jobs against their reference SQL, plus hand-computed edge cases."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,21 @@ def test_job_matches_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 
+@pytest.mark.parametrize("columns,unread", [
+    (["state", "engaged", "n_schools", "n_students"], {"city", "registered_raw", "born_raw", "completed_raw", "grade"}),
+    (["reg_month", "engaged"], {"state", "city", "born_raw", "completed_raw", "grade"}),
+])
+def test_features_read_only_what_they_need(spark, sf001, columns, unread):
+    df = P.features(spark, sf001, columns)
+    assert df.columns == columns
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    read = {c for scan in scans for c in re.findall(r"(\w+):", scan)}
+    assert len(scans) == 3 and not read & unread
+    whole = P.features(spark, sf001).select(*columns)
+    assert df.exceptAll(whole).count() == 0 and whole.exceptAll(df).count() == 0
+
+
 def test_features_on_odd_rows(spark, data_root):
     root = f"{data_root}/odd"
     assert_same(P.features(spark, root), root, S.BUILD_FEATURES_SQL)
