@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from propensity.operators import metrics as MX
 from propensity.operators import prepare as PR
 from propensity.operators.knn import approx_knn_scores, knn_scores
 from propensity.operators.models import MODELS, learner
 from propensity.plans import training as TR
+from propensity.plans.features import features
+from propensity.plans.signup import outreach_targets_job
 
 
 @pytest.fixture(scope="module")
@@ -180,3 +183,87 @@ def test_final_model_and_reports(spark, sf01, run):
     joined = scores.join(test.select("teacher_id", F.col("score").alias("s2"), F.col("prediction").alias("p2")), "teacher_id")
     assert joined.count() == n_test
     assert joined.where("abs(score - s2) > 1e-9 or prediction != p2").count() == 0
+
+
+def test_feature_gate_and_matrix(spark):
+    rows = [(i, float(i) if i < 3 else None, float(i) if i < 2 else None, i % 2) for i in range(4)]
+    feat = spark.createDataFrame(rows, "teacher_id long, age double, reg_hour double, engaged int")
+    coverage = PR.feature_coverage(feat)
+    assert [tuple(r) for r in coverage.orderBy("position").collect()] == [
+        (11, "reg_hour", 2, 4, False), (12, "age", 3, 4, True)]  # exactly half filled is not enough
+    matrix = PR.feature_matrix(feat, PR.kept_features(coverage)).orderBy("teacher_id").collect()
+    assert [(r.features, r.label) for r in matrix] == [([0.0], 0.0), ([1.0], 1.0), ([2.0], 0.0), ([None], 1.0)]
+
+
+def test_split_summary_and_union(spark, sf01, run):
+    n = run.feat.count()
+    parts = {r.split: r for r in TR.split_summary_job(spark, sf01).collect()}
+    assert sum(r.n for r in parts.values()) == n
+    overall = run.feat.agg(F.avg("engaged")).first()[0]
+    assert all(abs(r.positive_rate - overall) < 2 / r.n for r in parts.values())
+    union = TR.train_val_union_job(spark, sf01)
+    assert union.count() == n - math.ceil(0.2 * n)
+    scaled = TR.standard_scale_job(spark, sf01).where("split != 'test'").select(*union.columns)
+    assert union.exceptAll(scaled).count() == 0
+
+
+@pytest.mark.parametrize("name,floor", [
+    ("decision_tree", 0.55), ("random_forest", 0.65), ("gradient_boosting", 0.65), ("deep_boosting", 0.6)])
+def test_tree_models_rank_better_than_chance(run, name, floor):
+    assert MX.roc_auc(run.model_scores(name)).first().auc > floor
+
+
+def test_tree_models_fit_a_bounded_number_of_rows(spark):
+    df = spark.range(20_000).selectExpr("id as teacher_id", "cast(id % 2 as double) label", "cast(id % 2 as double) x")
+    used = {name: learner(name, ["x"], max_tree_rows=1000).fit(df) for name in ("decision_tree", "gaussian_nb")}
+    assert 850 < used["decision_tree"].model.stages[-1]._java_obj.rootNode().impurityStats().count() < 1150
+    assert used["decision_tree"].transform(df).where("prediction != label").count() == 0
+    assert used["gaussian_nb"].transform(df).where("prediction != label").count() == 0
+
+
+def test_stopped_grid_search_resumes_and_feeds_the_final_forest(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setitem(TR.GRIDS, "random_forest", {
+        "numTrees": [2, 4], "maxDepth": [3], "min_split": [2], "min_leaf": [1]})
+    monkeypatch.setattr(TR.Run, "best", lambda self: {"position": 3, "model": "random_forest", "f1": 1.0})
+    monkeypatch.setattr(TR.Run, "parallelism", lambda self: 1)
+    feat, fit, fits, broken = features(spark, sf001), TR.Run.fit, [], True
+
+    def counted(self, name, train, params=None):
+        if broken and params["numTrees"] == 4:
+            raise RuntimeError("stopped")
+        fits.append(params["numTrees"])
+        return fit(self, name, train, params)
+
+    monkeypatch.setattr(TR.Run, "fit", counted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        TR.Run(spark, feat, str(tmp_path / "run")).grid()
+    assert fits == [2] * TR.FOLDS
+    broken = False
+    run = TR.Run(spark, feat, str(tmp_path / "run"))
+    grid = run.grid().orderBy("candidate").collect()
+    assert fits == [2] * TR.FOLDS + [4] * TR.FOLDS
+    assert [r.params["numTrees"] for r in grid] == [2, 4]
+    chosen = [r for r in grid if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_f1 == max(r.cv_f1 for r in grid)
+
+    importances = {r.feature: r.importance for r in run.importances().collect()}
+    assert fits[10:] == [chosen[0].params["numTrees"]]
+    assert list(importances) and set(importances) == set(run.kept())
+    assert min(importances.values()) >= 0 and sum(importances.values()) == pytest.approx(1)
+    top = TR.top_features(run.importances()).orderBy("rank").collect()
+    assert [(r.rank, r.feature) for r in top] == list(enumerate(
+        sorted(importances, key=lambda f: (-importances[f], f))[:10], start=1))
+
+
+def test_select_model_repeats_the_leaderboard(run):
+    entries = {r.entry: r for r in TR.select_model(run).collect()}
+    assert set(entries) == {"constant_baseline", "soft_voting", *MODELS}
+    assert [e for e, r in entries.items() if r.chosen] == [run.best()["model"]]
+    assert entries["constant_baseline"].f1 == 0
+    assert all(entries[r.model].f1 == r.f1 and entries[r.model].auc == r.auc for r in run.leaderboard().collect())
+
+
+def test_outreach_lists_every_teacher_not_engaged(spark, sf01, run):
+    targets = outreach_targets_job(spark, sf01)
+    waiting = run.feat.where("engaged = 0")
+    assert targets.count() == waiting.count() == targets.join(waiting, "teacher_id", "left_semi").count()
