@@ -43,18 +43,13 @@ def overall_rate(totals: DataFrame) -> DataFrame:
     return totals.agg((F.sum("_engaged") / F.sum("_n")).alias("_overall_rate"))
 
 
-def attach_state_encodings(df: DataFrame, key: str = "state") -> DataFrame:
-    """Append state_count, state_rate, state_avg_schools and state_avg_students.
+def attach_from_totals(df: DataFrame, totals: DataFrame, key: str = "state") -> DataFrame:
+    """Append state_count, state_rate, state_avg_schools and state_avg_students from per-state totals.
 
     A null key never matches a state (plain ``=``, not null-safe) and takes the
     defaults 0, the overall engaged mean, 0 and 0; unseen states would too.
     The overall mean is one row by construction, so broadcasting it is safe.
     """
-    return attach_from_totals(df, state_totals(df, key), key)
-
-
-def attach_from_totals(df: DataFrame, totals: DataFrame, key: str = "state") -> DataFrame:
-    """Append the four encodings from per-state totals (as ``state_totals``)."""
     lookup = state_lookup(totals, key)
     overall = F.broadcast(overall_rate(totals))
     out = df.join(lookup, key, "left").crossJoin(overall)

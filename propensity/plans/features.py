@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions import dates as D
 from propensity.functions.text import has_text, state_key
-from propensity.operators.encodings import STATE_COLUMNS, attach_state_encodings
+from propensity.operators.encodings import STATE_COLUMNS, attach_from_totals, state_totals
 from propensity.operators.rollups import (
     CHILD_COUNTS,
     attach_rollups,
@@ -25,7 +25,8 @@ from propensity.operators.rollups import (
     student_rollup,
 )
 from propensity.operators.versions import latest_versions
-from propensity.session import work_dir
+from propensity.session import job_dir
+from propensity.sources.store import replace_table
 from propensity.sources.tables import KEYS, read_registry, read_table
 
 FEATURE_COLUMNS = [
@@ -133,14 +134,18 @@ def feature_table(cur: dict[str, DataFrame], columns: list[str] = FEATURE_COLUMN
     It is checkpointed once to the shared checkpoint folder, so the raw
     tables are scanned, merged and rolled up once instead of once per use;
     the checkpoint holds one row per teacher, far less than the child tables.
+    The per-state totals are written too, so the planner knows their real size
+    and broadcasts them instead of shuffling all teachers by state.
     Without state encodings among ``columns`` there is one read and no checkpoint.
     Features whose raw columns ``cur`` lacks are left out.
     """
     out = base_features(cur)
     if set(columns) & set(STATE_COLUMNS):
-        work_dir(out.sparkSession)
+        spark = out.sparkSession
+        folder = job_dir(spark, "state_totals", fresh=True)
         read = {"state", "engaged", "n_schools", "n_students", *columns}
-        out = attach_state_encodings(out.select(*[c for c in out.columns if c in read]).checkpoint())
+        base = out.select(*[c for c in out.columns if c in read]).checkpoint()
+        out = attach_from_totals(base, replace_table(spark, state_totals(base), folder))
     return out.select(*[c for c in columns if c in out.columns])
 
 

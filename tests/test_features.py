@@ -65,6 +65,11 @@ def test_features_read_only_what_they_need(spark, sf001, columns, unread):
     assert df.exceptAll(whole).count() == 0 and whole.exceptAll(df).count() == 0
 
 
+def test_teachers_are_not_shuffled_by_state(spark, sf01):
+    plan = P.features(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning(state" not in plan
+
+
 def test_features_on_odd_rows(spark, data_root):
     root = f"{data_root}/odd"
     assert_same(P.features(spark, root), root, S.BUILD_FEATURES_SQL)
