@@ -30,6 +30,8 @@ LARGEST_DISCOUNTED = 5
 SPREAD_CONTEXTS = 1_024
 CACHE_WORDS = 300_000
 DOCS_AT_ONCE = 2_000
+#: A partition gets about this many word pairs at most, however few shuffle partitions the session sets.
+PAIRS_PER_PART = 4_000_000
 #: Stands for the end of a text, as a token and as the context of its first word; no word holds white space.
 END = b"\n"
 _POSTINGS = "part int, rare boolean, docs binary, held binary, sizes binary, keys binary"
@@ -247,13 +249,13 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     that share a doc_id are scored as one document.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     no_id = -(1 << 63)
     flagged = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(
         F.coalesce("doc_id", F.lit(no_id)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held"))
     training = flagged.where("not held")
     vocabulary = learn_vocabulary(training.withColumnRenamed("key", "doc_id"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.tokens // PAIRS_PER_PART)
     shared = spark.sparkContext.broadcast(vocabulary)
     totals = ["n_tokens", "n_known", "base_score", "score"]
     n_kinds = LARGEST_DISCOUNTED + 1

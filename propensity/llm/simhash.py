@@ -11,6 +11,7 @@ by the bits that are left.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +118,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, items = None, []
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             found: list[tuple[int, int]] = []
             rows = zip(batch["shard"].to_pylist(), batch["fingerprint"].to_pylist()) if batch else [(None, 0)]
             for key, item in rows:

@@ -211,6 +211,16 @@ def test_katz_scores_of_odd_texts(docs):
     assert katz.katz_scores(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_katz_scores_do_not_depend_on_the_partitions(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.n_known, pytest.approx(r.score)) for r in
+                katz.katz_scores(docs, F.col("doc_id") == 9).collect()}
+
+    few = scores()
+    monkeypatch.setattr(katz, "PAIRS_PER_PART", 50)
+    assert scores() == few
+
+
 def rows_text(docs, doc_id):
     return docs.where(F.col("doc_id") == doc_id).first().text.lower().split()
 
