@@ -21,29 +21,52 @@ from propensity.llm.common import id_and_text, map_batches, read_documents
 from propensity.session import work_dir
 
 RUN = 3
-LEAST_WORDS = 25
 LONGEST_SENTENCE = 16
+#: A cut inside a long sentence needs a word whose hash is the least among this many on either side.
+AROUND = 3
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
-_WORDS = re.compile(rf"\s*(?:\S+\s*){{1,{LONGEST_SENTENCE}}}")
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _cut_sentence(sentence: str) -> list[str]:
+    """Cut a long sentence into parts that end where its words themselves say.
+
+    The places depend on the few words around them only, so a passage is cut
+    alike wherever in a sentence it begins. Where no word stands out for long,
+    as in repeated words, a part ends after ``LONGEST_SENTENCE`` words.
+    """
+    words = _WORD.findall(sentence)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, sentence.lower().split()), dtype=np.uint64, count=len(words))
+    inner = hashes[AROUND:-AROUND - 1]
+    least = np.ones(len(inner), dtype=bool)
+    for step in range(1, AROUND + 1):
+        least &= inner < hashes[AROUND - step:][:len(inner)]
+        least &= inner <= hashes[AROUND + step:][:len(inner)]
+    parts, start = [], 0
+    for end in [*(np.flatnonzero(least) + AROUND + 1).tolist(), len(words)]:
+        for at in range(start, end, LONGEST_SENTENCE):
+            parts.append("".join(words[at:min(at + LONGEST_SENTENCE, end)]))
+        start = end
+    return parts
 
 
 def split_sentences(text: str) -> list[str]:
     """Cut a text at sentence ends and line breaks; the parts join to the text again.
 
-    Sentences beyond ``LONGEST_SENTENCE`` words (tables, lists) are cut after as
-    many, so that passages in them consist of several parts too.
+    Sentences beyond ``LONGEST_SENTENCE`` words (tables, lists) are cut further,
+    so that passages in them consist of several parts too.
     """
     parts = []
     for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") >= LONGEST_SENTENCE:
-            parts += _WORDS.findall(sentence)
+        if len(sentence) > 2 * LONGEST_SENTENCE and len(sentence.split()) > LONGEST_SENTENCE:
+            parts += _cut_sentence(sentence)
         else:
             parts.append(sentence)
     return parts
 
 
-def sentence_runs(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Parts of a text, places and sizes of those with words, and the hash of the run that starts at each.
+def sentence_runs(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Parts of a text, places of those with words, and the hash of the run that starts at each.
 
     Case and white space don't matter.
     """
@@ -51,34 +74,25 @@ def sentence_runs(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndar
     words = [part.lower().split() for part in parts]
     places = np.array([i for i, w in enumerate(words) if w], dtype=np.int64)
     if len(places) < RUN:
-        return parts, places, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        return parts, places, np.zeros(0, dtype=np.int64)
     hashed = np.array([xxhash.xxh64_intdigest(" ".join(words[i])) for i in places], dtype=np.uint64)
-    sizes = np.array([len(words[i]) for i in places])
     count = len(places) - RUN + 1
     runs = np.zeros(count, dtype=np.uint64)
     for step in range(RUN):
         runs = (runs ^ hashed[step:step + count]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    return parts, places, sizes, runs.view(np.int64)
+    return parts, places, runs.view(np.int64)
 
 
 def cut_runs(text: str, elsewhere: np.ndarray) -> str:
-    """Remove the sentences covered by runs kept ``elsewhere`` or repeated earlier in the text.
-
-    Covered stretches of fewer than ``LEAST_WORDS`` words stay: short phrases,
-    headings and signatures recur without being copied passages.
-    """
-    parts, places, sizes, runs = sentence_runs(text)
+    """Remove every sentence covered by runs kept ``elsewhere`` or repeated earlier in the text."""
+    parts, places, runs = sentence_runs(text)
     first = np.zeros(len(runs), dtype=bool)
     first[np.unique(runs, return_index=True)[1]] = True
-    covered = np.zeros(len(places) + 1, dtype=bool)
+    covered = np.zeros(len(places), dtype=bool)
     for at in np.flatnonzero(~first | np.isin(runs, elsewhere)):
         covered[at:at + RUN] = True
-    edges = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0))
-    dropped: set[int] = set()
-    for start, end in edges.reshape(-1, 2):
-        if sizes[start:end].sum() >= LEAST_WORDS:
-            dropped.update(places[start:end].tolist())
+    dropped = set(places[covered].tolist())
     return "".join(part for i, part in enumerate(parts) if i not in dropped) if dropped else text
 
 
@@ -93,7 +107,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> list:
         ids, runs = [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            own = np.unique(sentence_runs(text)[3])
+            own = np.unique(sentence_runs(text)[2])
             runs.append(own)
             ids += [doc_id] * len(own)
         return [pa.array(ids, pa.int64()), pa.array(np.concatenate(runs), pa.int64())]

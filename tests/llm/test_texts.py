@@ -93,8 +93,23 @@ def test_repeated_passage_goes_from_all_but_the_first(docs):
     assert cut.count() == 11 and repeated_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before", range(1, 16))
+def test_passage_that_begins_inside_a_sentence_is_cut(before):
+    words = invented(98, 60).replace(".", "").lower().split()
+    passage, lead = words[:60], words[100:100 + before]
+    kept = repeated_spans.sentence_runs(" ".join(passage))[-1]
+    left = repeated_spans.cut_runs(" ".join(lead + passage + words[200:220]), kept).split()
+    assert len(set(left) & set(passage) - set(lead + words[200:220])) < 30
+    assert left[:before] == lead and left[-15:] == words[205:220]
+
+
+def test_every_sentence_of_a_repeated_run_goes():
+    run = "A quiet river. Seven old bridges. One violet lamp. "
+    assert repeated_spans.cut_runs(run + "Something else. " + run, np.zeros(0, dtype=np.int64)) == run + "Something else. "
+
+
 def test_sentence_parts_join_to_the_text():
-    for text in ("", "a. b!\n\n c", "x " * 100, "a | b | " * 30 + "\nend", "...", "\n"):
+    for text in (" " * 40 + "\n", "a\tb\t" * 30, "a. b!\n\n c", "x " * 100, "a | b | " * 30 + "\nend", "...", "\n"):
         assert "".join(repeated_spans.split_sentences(text)) == text
 
 
