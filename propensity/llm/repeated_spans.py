@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm.common import id_and_text, map_batches, read_documents
-from propensity.session import work_dir
+from propensity.session import job_dir
 
 RUN = 3
 LONGEST_SENTENCE = 16
@@ -102,7 +102,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id count as one document and are treated alike. Null
     texts stay null, texts of fewer than three sentences stay as they are.
     """
-    work_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = job_dir(spark, "repeated_spans", fresh=True)
 
     def rows(batch: pa.RecordBatch) -> list:
         ids, runs = [], []
@@ -112,7 +113,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
             ids += [doc_id] * len(own)
         return [pa.array(ids, pa.int64()), pa.array(np.concatenate(runs), pa.int64())]
 
-    runs = map_batches(id_and_text(docs).where("doc_id is not null"), rows, "id long, run long")
+    # written because two steps read them, and hashing all texts costs more than reading
+    map_batches(id_and_text(docs).where("doc_id is not null"), rows, "id long, run long").write.parquet(folder)
+    runs = spark.read.parquet(folder)
     owners = (runs.groupBy("run").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
               .where("owner < last").select("run", "owner").checkpoint())
     repeated = (runs.join(owners, "run").where("id > owner")
