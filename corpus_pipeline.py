@@ -34,8 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; the others keep what they are."""
-    languages = identify_language(docs, train_languages(docs))
+    """Drop documents without text in any language; the others keep what they are.
+
+    When no document names its language, none can be told apart, and every text with a letter stays.
+    """
+    trees = train_languages(docs)
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    languages = identify_language(docs, trees)
     return _keep(docs, languages.where(F.col("lang_pred") != UNDETERMINED))
 
 

@@ -22,3 +22,9 @@ def test_run_packs_what_the_stages_keep(spark, sf001):
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 0 < len(ids) < spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 2048
+
+
+def test_texts_stay_when_no_language_is_known(spark, sf001):
+    docs = spark.createDataFrame([(1, "some clean words", None), (2, None, None), (3, "12 !", None), (4, "\u0436", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, sf001).collect()} == {1, 4}
