@@ -18,19 +18,43 @@ from propensity.llm.toxicity import score_toxicity, train_toxicity
 from propensity.session import job_dir
 
 TOXIC_FROM = 0.3
+#: Columns that a stage adds while it decides and drops from its result.
+KEY, OWN_ID = "_row_key", "_own_doc_id"
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``."""
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a column ``KEY`` that tells all rows apart and follows the order of doc_id.
+
+    Where every row has a doc_id of its own, that is the key. Otherwise the rows
+    are numbered, those without doc_id last, and written so that the numbers stay.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    shared = docs.groupBy(doc_id.alias("id")).count().where("id is null or count > 1")
+    if shared.isEmpty():
+        return docs.withColumn(KEY, doc_id)
+    folder = job_dir(spark, "corpus_rows", fresh=True)
+    (docs.orderBy(doc_id.asc_nulls_last(), F.rand(1))
+     .withColumn(KEY, F.monotonically_increasing_id()).write.parquet(folder))
+    return spark.read.parquet(folder)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The documents with their key as doc_id, for operators that decide by document."""
+    return keyed.withColumn("doc_id", F.col(KEY))
+
+
+def _keep(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose key is among the doc_ids of ``kept``, without the key."""
+    kept = kept.select(F.col("doc_id").alias("kept_key"))
+    return keyed.join(kept, keyed[KEY] == kept["kept_key"], "left_semi").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on all labelled ones, finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = score_toxicity(docs, train_toxicity(docs, labels))
-    return _keep(docs, scores.where(F.col("score") < TOXIC_FROM))
+    keyed = _with_keys(spark, docs)
+    scores = score_toxicity(_by_key(keyed), train_toxicity(docs, labels))
+    return _keep(keyed, scores.where(F.col("score") < TOXIC_FROM))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,18 +65,22 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     trees = train_languages(docs)
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    languages = identify_language(docs, trees)
-    return _keep(docs, languages.where(F.col("lang_pred") != UNDETERMINED))
+    keyed = _with_keys(spark, docs)
+    languages = identify_language(_by_key(keyed), trees)
+    return _keep(keyed, languages.where(F.col("lang_pred") != UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _keep(docs, near_duplicates(docs).where("doc_id = component_id"))
+    """Keep the document with the smallest id of each group of near-duplicates, and one of equal rows."""
+    keyed = _with_keys(spark, docs)
+    return _keep(keyed, near_duplicates(_by_key(keyed)).where("doc_id = component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document carries; documents left without words go."""
-    cut = remove_repeated_spans(docs).where(r"text rlike '\\S'")
+    keyed = _with_keys(spark, docs).withColumn(OWN_ID, F.col("doc_id"))
+    cut = remove_repeated_spans(_by_key(keyed)).where(r"text rlike '\\S'").withColumn("doc_id", F.col(OWN_ID))
+    cut = cut.select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else cut
 
