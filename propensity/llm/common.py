@@ -7,7 +7,10 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -86,7 +89,13 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
+#: Matches a whole text, for encoding pieces that ``split_pieces`` has cut.
+WHOLE = r"(?s).+"
+#: The library's own matcher fails on white space runs of about a million characters.
+LONG_TEXT = 250_000
+
+
+def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """Byte-level BPE encoder over the vocabulary and special tokens of a tokenizer JSON file."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -94,7 +103,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     byte = byte_alphabet()
     ranks = {bytes(byte[c] for c in token): i
              for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern,
                              mergeable_ranks=ranks, special_tokens=special)
 
 
@@ -115,3 +124,26 @@ def split_pieces(text: str) -> list[str]:
     if masked == text:
         return _SPLIT.findall(text)
     return [text[m.start():m.end()] for m in _SPLIT.finditer(masked)]
+
+
+class TextEncoder:
+    """Token ids of whole texts of any length; special tokens written out in a text count as such."""
+
+    def __init__(self, path: str):
+        self.path, self.encoding = path, load_encoding(path)
+        self.special = re.compile("(" + "|".join(map(re.escape, self.encoding.special_tokens_set)) + ")")
+
+    @cached_property
+    def by_piece(self) -> tiktoken.Encoding:
+        return load_encoding(self.path, WHOLE)
+
+    def __call__(self, text: str) -> np.ndarray:
+        if len(text) < LONG_TEXT:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        ids: list[int] = []
+        for i, part in enumerate(self.special.split(text)):
+            if i % 2:
+                ids.append(self.encoding.encode_single_token(part))
+            else:
+                ids.extend(chain.from_iterable(map(self.by_piece.encode_ordinary, split_pieces(part))))
+        return np.array(ids, dtype=np.uint32)

@@ -13,14 +13,13 @@ pieces of the same length.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from propensity.llm.common import id_and_text, load_encoding, map_batches, read_documents, tokenizer_file
+from propensity.llm.common import TextEncoder, id_and_text, map_batches, read_documents, tokenizer_file
+from propensity.llm.sequences import Configuration, Places, length_counts, ranked
 from propensity.session import work_dir
 
 END_ID = 0
@@ -28,15 +27,6 @@ STEP = 0.5
 DISCOUNT = 0.25
 
 
-@dataclass
-class Configuration:
-    """How many pieces of each length share a sequence, and how many sequences do so."""
-
-    lengths: np.ndarray
-    pieces: np.ndarray
-    times: int
-
-
 def best_configuration(values: np.ndarray, capacity: int) -> np.ndarray:
     """Unbounded knapsack: pieces per length (index) of the most valuable configuration.
 
@@ -140,27 +130,6 @@ def plan_configurations(counts: np.ndarray, capacity: int, rounds: int = 300) ->
     return plan
 
 
-def _places(plan: list[Configuration]) -> dict[str, np.ndarray]:
-    """For each length and configuration: the ranks it takes, its first sequence and its offset there.
-
-    Sorted by length and first rank. A rank counts the pieces of one length from
-    0; ``times`` sequences share a configuration.
-    """
-    rows, first_sequence = [], 0
-    next_rank: dict[int, int] = {}
-    for configuration in plan:
-        offset = 0
-        for length, pieces in zip(configuration.lengths.tolist(), configuration.pieces.tolist()):
-            rank = next_rank.get(length, 0)
-            rows.append((length, rank, configuration.times, first_sequence, offset))
-            next_rank[length] = rank + pieces * configuration.times
-            offset += length * pieces
-        first_sequence += configuration.times
-    rows.sort()
-    columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-    return dict(zip(("length", "rank", "times", "sequence", "offset"), columns))
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Tokenise whole texts, end each with id 0, and cut those beyond ``capacity``.
 
@@ -170,11 +139,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
 
     def rows(batch: pa.RecordBatch) -> list:
         if not worker:
-            worker["encoding"] = load_encoding(tokenizer_path)
-        encode = worker["encoding"].encode_to_numpy
+            worker["encode"] = TextEncoder(tokenizer_path)
+        encode = worker["encode"]
         out: list[tuple] = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.append(encode(text, allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(encode(text), END_ID).astype("<u4")
             start, piece = 0, 0
             end = len(ids) % capacity or capacity
             while start < len(ids):
@@ -197,33 +166,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     spark = docs.sparkSession
     work_dir(spark)
     pieces = tokenized_pieces(docs, tokenizer_path, capacity).checkpoint()
-    counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.groupBy("length").count().collect():
-        counts[row["length"]] = row["count"]
-    places = spark.sparkContext.broadcast(_places(plan_configurations(counts, capacity)))
-
-    # Ranks within a length are dealt by bucket, so a frequent length is spread over tasks.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    before = (dealt.groupBy("length", "bucket").count()
-              .withColumn("before", F.sum("count").over(
-                  Window.partitionBy("length").orderBy("bucket")) - F.col("count"))
-              .drop("count"))
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece"))
-    ranked = (dealt.withColumn("within", within).join(before, ["length", "bucket"])
-              .withColumn("rank", F.col("within") - 1 + F.col("before"))
-              .select("doc_id", "piece", "start", "length", "ids_crc32", "rank"))
+    plan = plan_configurations(length_counts(pieces, capacity), capacity)
+    places = spark.sparkContext.broadcast(Places(plan))
 
     def place(batch: pa.RecordBatch) -> list:
-        table = places.value
-        length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-        # one number orders places by length, then rank; a table holds fewer than 2**48 pieces
-        at = np.searchsorted((table["length"] << 48) + table["rank"], (length << 48) + rank, side="right") - 1
-        row, sequence = np.divmod(rank - table["rank"][at], table["times"][at])
-        return [*batch.columns[:5], table["sequence"][at] + sequence, table["offset"][at] + row * length]
-
-    return map_batches(ranked, place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                                      "sequence_id long, offset long")
+        return [*batch.columns[:5], *places.value.of(batch["length"].to_numpy(), batch["rank"].to_numpy())]
+
+    return map_batches(ranked(pieces, "doc_id", "piece"), place,
+                       "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

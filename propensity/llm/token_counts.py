@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.llm.common import (
-    id_and_text, load_encoding, map_batches, read_documents, split_pieces, tokenizer_file,
+    WHOLE, id_and_text, load_encoding, map_batches, read_documents, split_pieces, tokenizer_file,
 )
 
 CACHE_ENTRIES = 400_000
@@ -91,7 +91,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
     Repeated rows give repeated results; an empty table gives an empty one.
     """
     spark = docs.sparkSession
-    encoding = load_encoding(tokenizer_path)
+    encoding = load_encoding(tokenizer_path, WHOLE)
     table = {piece: len(encoding.encode_ordinary(piece))
              for word in frequent_words(docs, frequent)
              for piece in split_pieces(f" {word}") if len(piece) <= LONGEST_CACHED}
@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
 
     def rows(batch: pa.RecordBatch) -> list:
         if not worker:
-            own = load_encoding(tokenizer_path)
+            own = load_encoding(tokenizer_path, WHOLE)
             worker["special"] = sorted(own.special_tokens_set)
             worker["lengths"] = PieceLengths(shared.value, own.encode_ordinary)
         lengths, special = worker["lengths"].__getitem__, worker["special"]
