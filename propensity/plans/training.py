@@ -50,13 +50,14 @@ def _lock(key: str) -> threading.Lock:
 
 
 def code_stamp() -> str:
-    """Short hash of the library's source, so stored runs never outlive a code change."""
+    """Short hash of the source that training uses, so stored runs never outlive a change of it."""
     import hashlib
     import pathlib
 
     root = pathlib.Path(__file__).resolve().parents[1]
+    used = [f for part in ("functions", "operators", "sources") for f in (root / part).rglob("*.py")]
     h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted([*used, root / "plans" / "features.py", root / "plans" / "training.py"]):
         h.update(str(f.relative_to(root)).encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:10]
@@ -71,6 +72,12 @@ def fingerprint(feat: DataFrame) -> str:
     return f"{row.n}-{(row.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def matrix_partitions(rows: int) -> int:
+    """Partitions of a training matrix: few for a small one, whose many short fits would otherwise
+    spend their time starting tasks, and about 250,000 rows each for a large one."""
+    return max(min(16, math.ceil(rows / 4_000)), math.ceil(rows / 250_000), 1)
+
+
 class Run:
     """One training run over a feature table; artifacts live under ``root``."""
 
@@ -142,7 +149,7 @@ class Run:
             stored = self._stored("prepared", build)
             # Forests draw their samples by partition and row order, so both are
             # fixed by the data and not by the cluster.
-            parts = max(16, stored.count() // 250_000)
+            parts = matrix_partitions(stored.count())
             stored = stored.repartition(parts, "teacher_id").sortWithinPartitions("teacher_id")
             self._prepared = stored.cache()
         return self._prepared
@@ -164,7 +171,7 @@ class Run:
             fitted = self.fit(name, self.rows("train"))
             out = self._score(fitted, self.rows("validation")).withColumn("model", F.lit(name))
             out = out.select("model", "teacher_id", "label", "score", "prediction")
-            self._elapsed[name] = time.time() - t0
+            self._elapsed[name] = self._elapsed.get(name, 0.0) + time.time() - t0
             return out
         return self._stored(f"scores/{name}", build)
 
@@ -183,48 +190,50 @@ class Run:
                                               "model string, fold int, f1 double")
         return self._stored(f"folds/{tag or name}", build)
 
+    def all_folds(self) -> DataFrame:
+        """F1 of every model on every fold."""
+        with ThreadPoolExecutor(self.parallelism()) as pool:
+            return reduce(DataFrame.unionByName, pool.map(self.fold_f1, MODELS))
+
+    def validation_metrics(self) -> DataFrame:
+        """One row per model: metrics and AUC on the validation rows, from one fit each."""
+        def build():
+            with ThreadPoolExecutor(self.parallelism()) as pool:
+                scores = reduce(DataFrame.unionByName, pool.map(self.model_scores, MODELS))
+            position = F.array_position(F.array(*map(F.lit, MODELS)), F.col("model")).cast("int")
+            return MX.classification_metrics(scores, by=["model"]).join(MX.roc_auc(scores, by=["model"]), "model").select(
+                position.alias("position"), "model", "accuracy", "precision", "recall", "f1", "auc")
+        return self._stored("validation_metrics", build)
+
     def leaderboard(self) -> DataFrame:
         """One row per model: validation metrics, AUC, mean fold F1, elapsed seconds."""
         def build():
-            times = {}
-
             def one(name):
                 t0 = time.time()
-                self.model_scores(name)
-                self.fold_f1(name)
-                times[name] = time.time() - t0
+                folds = self.fold_f1(name)
+                return folds, time.time() - t0
+            metrics = self.validation_metrics()
             with ThreadPoolExecutor(self.parallelism()) as pool:
-                list(pool.map(one, MODELS))
-            scores = None
-            for name in MODELS:
-                s = self.model_scores(name)
-                scores = s if scores is None else scores.unionByName(s)
-            m = MX.classification_metrics(scores, by=["model"])
-            auc = MX.roc_auc(scores, by=["model"])
-            cv = None
-            for name in MODELS:
-                f = self.fold_f1(name)
-                cv = f if cv is None else cv.unionByName(f)
-            cv = cv.groupBy("model").agg(F.avg("f1").alias("cv_f1"))
-            pos = self.spark.createDataFrame([(i + 1, n, float(times.get(n, 0.0))) for i, n in enumerate(MODELS)],
-                                             "position int, model string, elapsed_s double")
-            return pos.join(m, "model").join(auc, "model").join(cv, "model").select(
+                folds, times = zip(*pool.map(one, MODELS))
+            cv = reduce(DataFrame.unionByName, folds).groupBy("model").agg(F.avg("f1").alias("cv_f1"))
+            elapsed = self.spark.createDataFrame(
+                [(name, self._elapsed.get(name, 0.0) + seconds) for name, seconds in zip(MODELS, times)],
+                "model string, elapsed_s double")
+            return metrics.join(cv, "model").join(elapsed, "model").select(
                 "position", "model", "accuracy", "precision", "recall", "f1", "auc", "cv_f1", "elapsed_s")
         return self._stored("leaderboard", build)
 
+    def ranking(self) -> list:
+        """Models by falling validation F1, ties to the smaller position. No fold is fitted for it."""
+        rows = self.validation_metrics().select("position", "model", "f1").collect()
+        return sorted(rows, key=lambda r: (-r.f1, r.position))
+
     def best(self) -> dict:
-        """Model with the greatest validation F1, ties to the smaller position;
-        the first model when every F1 is 0."""
-        rows = self.leaderboard().select("position", "model", "f1").collect()
-        rows = sorted(rows, key=lambda r: (-r.f1, r.position))
-        if all(r.f1 == 0 for r in rows):
-            rows = sorted(rows, key=lambda r: r.position)
-        r = rows[0]
-        return {"position": r.position, "model": r.model, "f1": r.f1}
+        """Model with the greatest validation F1; the first model when every F1 is 0."""
+        return self.ranking()[0].asDict()
 
     def top(self, k: int = 3) -> list[dict]:
-        rows = sorted(self.leaderboard().select("position", "model", "f1").collect(), key=lambda r: (-r.f1, r.position))
-        return [{"rank": i + 1, "position": r.position, "model": r.model, "f1": r.f1} for i, r in enumerate(rows[:k])]
+        return [{"rank": i, **r.asDict()} for i, r in enumerate(self.ranking()[:k], start=1)]
 
     # -- tuning ------------------------------------------------------------
     def grid(self) -> DataFrame:
@@ -476,13 +485,7 @@ def model_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validation_job(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold F1 of every candidate on the train rows."""
-    r = run_for(spark, root)
-    r.leaderboard()
-    out = None
-    for name in MODELS:
-        f = r.fold_f1(name)
-        out = f if out is None else out.unionByName(f)
-    return out
+    return run_for(spark, root).all_folds()
 
 
 def best_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -562,7 +565,7 @@ def run_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validation_spread(run: Run) -> DataFrame:
     """Mean and population deviation of each model's F1 over the five folds."""
-    folds = reduce(DataFrame.unionByName, [run.fold_f1(name) for name in MODELS])
+    folds = run.all_folds()
     position = F.array_position(F.array(*map(F.lit, MODELS)), F.col("model")).cast("int")
     return folds.groupBy("model").agg(F.avg("f1").alias("cv_f1"), F.stddev_pop("f1").alias("cv_f1_sd")).select(
         position.alias("position"), "model", "cv_f1", "cv_f1_sd")
