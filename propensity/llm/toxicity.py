@@ -199,12 +199,14 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     """At most about ``most`` labelled documents, one of each group of near-identical texts.
 
     Copies would make every word of a copied toxic text look toxic; documents
-    with the same smallest hash of three-word runs count once.
+    with the same smallest hash of three-word runs count once, by the one with
+    the smallest doc_id. A document with both labels counts as toxic.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     total = labels.count()
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(total, 1)))
-    chosen = id_and_text(docs).join(F.broadcast(labels.where(part).dropDuplicates(["doc_id"])), "doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < most
+    chosen = id_and_text(docs).join(
+        F.broadcast(labels.where(part).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))), "doc_id")
 
     def rows(batch: pa.RecordBatch) -> list:
         sketches = []
@@ -212,10 +214,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
             words = text.lower().split()
             sketches.append(min(xxhash.xxh32_intdigest(" ".join(words[i:i + 3]))
                                 for i in range(max(1, len(words) - 2))))
-        return [batch["text"], batch["toxic"], pa.array(sketches, pa.int64())]
+        return [batch["doc_id"], batch["toxic"], batch["text"], pa.array(sketches, pa.int64())]
 
-    return map_batches(chosen.select("text", "toxic"), rows, "text string, toxic int, sketch long") \
-        .dropDuplicates(["sketch"])
+    return (map_batches(chosen.select("doc_id", "toxic", "text"), rows, "doc_id long, toxic int, text string, sketch long")
+            .groupBy("sketch").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("first.*"))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm.common import id_and_text, read_documents
@@ -119,22 +119,29 @@ def edit(text: str, following: str) -> str:
 def _in_order(docs: DataFrame) -> DataFrame:
     """Documents in ascending order over partitions, each closed by the document that follows (``tail``).
 
-    Partitions begin at ids that approximate quantiles; the last one is followed
-    by the first document of all. Rows without an id come first, rows that share
-    one are ordered by their text.
+    Partitions begin at the least ids above approximate quantiles; the last one
+    is followed by the first document of all. Rows without an id come first, rows
+    that share one are ordered by their text.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = id_and_text(docs).withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    bounds = keyed.agg(F.min("key"), F.percentile_approx("key", [i / parts for i in range(1, parts)] or [0.5])).first()
-    starts = sorted({bounds[0], *(bounds[1] or [])} - {None}) or [0]
 
-    @F.pandas_udf("int")
-    def part_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(np.array(starts), keys.to_numpy(), side="right") - 1, dtype="int32")
+    def part_by(starts: list[int]) -> Column:
+        @F.pandas_udf("int")
+        def part(keys: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(np.array(starts, np.int64), keys.to_numpy(), side="right"), dtype="int32")
 
-    own = keyed.withColumn("part", part_of("key")).withColumn("tail", F.lit(False))
+        return part("key")
+
+    # Quantiles are rounded to doubles, so that large ones need not be ids of documents.
+    quantiles = keyed.agg(F.percentile_approx("key", [i / parts for i in range(1, parts)] or [0.5])).first()[0]
+    least = keyed.groupBy(part_by(sorted(set(quantiles or []))).alias("part")).agg(F.min("key").alias("key"))
+    starts = sorted(row["key"] for row in least.collect()) or [0]
+    part = part_by(starts) - 1
+
+    own = keyed.withColumn("part", part).withColumn("tail", F.lit(False))
     tails = (keyed.where(F.col("key").isin(starts))
-             .withColumn("part", F.pmod(part_of("key") - 1, F.lit(len(starts)))).withColumn("tail", F.lit(True)))
+             .withColumn("part", F.pmod(part - 1, F.lit(len(starts)))).withColumn("tail", F.lit(True)))
     return (own.union(tails).repartitionById(len(starts), F.col("part"))
             .sortWithinPartitions("tail", "key", "text").select("doc_id", "text", "tail"))
 

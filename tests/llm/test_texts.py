@@ -2,6 +2,7 @@
 
 import math
 import random
+import hashlib
 from collections import Counter
 from pathlib import Path
 
@@ -113,6 +114,29 @@ def test_sentence_parts_join_to_the_text():
         assert "".join(repeated_spans.split_sentences(text)) == text
 
 
+def test_no_document_is_lost_whatever_its_id(spark):
+    ids = [*range(-(1 << 62), -(1 << 62) + 200), *range((1 << 60) + 1, (1 << 60) + 401), 5]
+    texts = {i: f"text {i % 1013} é " * (i % 7) for i in ids}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    rows = {r.doc_id: r for r in weighted_sampling.compare_with_following(frame).collect()}
+    order = sorted(ids)
+    assert sorted(rows) == order
+    for own, following in zip(order, order[1:] + order[:1]):
+        half = len(texts[own]) // 2
+        edited = texts[own][:len(texts[own]) - half] + texts[following][:half]
+        assert rows[own].n_chars == len(texts[own])
+        assert rows[own].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_toxicity_sample_does_not_depend_on_row_order(spark):
+    # made-up texts: copies whose labels disagree, and one document labelled twice
+    texts = spark.createDataFrame([(i, f"some words of text {i // 4}") for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(1, 80)), (2, 1)], "doc_id long, toxic int")
+    samples = [sorted(map(tuple, toxicity._labelled_sample(texts.repartition(n), labels.repartition(n), 1000).collect()))
+               for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) < 80
+
+
 def test_fingerprint_likeness_is_the_weighted_jaccard(docs):
     rows = {r.doc_id: r for r in weighted_sampling.compare_with_following(docs.where("doc_id < 10")).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.where("doc_id < 10").collect()}
