@@ -1,8 +1,8 @@
 """Fingerprints, near-duplicates, repeated spans, language, toxicity, model scores and search."""
 
+import hashlib
 import math
 import random
-import hashlib
 from collections import Counter
 from pathlib import Path
 
