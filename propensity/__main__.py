@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from propensity.plans import evaluation, features, incremental, ingest, quality, signup, summaries, training, upserts
+from propensity.plans import evaluation, features, incremental, ingest, quality, scoring, signup, summaries, training, upserts
 from propensity.session import build_session
 from propensity.streaming import jobs as streaming
 
-MODULES = [evaluation, features, incremental, ingest, quality, signup, summaries, training, upserts, streaming]
+MODULES = [evaluation, features, incremental, ingest, quality, scoring, signup, summaries, training, upserts, streaming]
 # Every function NAME_job of these modules is the job NAME.
 JOBS = {name.removesuffix("_job"): job for module in MODULES for name, job in vars(module).items()
         if name.endswith("_job") and not name.startswith("_")}
