@@ -1,190 +1,57 @@
-"""Language model scores by Katz backoff over all documents.
-
-Words seen at least twice get a number by falling frequency, at most
-``VOCABULARY`` of them; the others share the class ``rare``, within which each
-word has a probability of its own. A word's probability after another comes
-from their Good-Turing discounted count; pairs never seen back off to the
-word's own frequency, weighted so that each context sums to one.
-
-The counts live where the pairs are: pairs of all documents are dealt to
-partitions by context, in packed batches, and a partition counts and scores its
-own. Only sums by context (bounded by the vocabulary) reach the driver.
+"""Language model scores by Katz backoff over all documents, with contexts of two words.
+
+A word's probability after its context comes from their Good-Turing discounted
+count. What the discounts set aside goes to the words never seen there, in
+proportion to their probability after the context without its first word, and
+so on down to single words. Backoff weights make every context sum to one.
+
+Documents are counted and scored in blocks of about ``BLOCK_TOKENS`` tokens,
+written once as word numbers. A block sends each of its distinct n-grams once,
+as a 64-bit key with its count there, to the partition that adds up this key,
+and gets the total over all blocks back. However frequent a word pair is, a
+block sends it once. The sums that normalise the contexts travel the same way:
+
+1. counts of words, pairs and triples
+2. sums over the words that follow each word
+3. sums over the words that follow each pair; a pair known to one block stays there
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm.common import fold, id_and_text, map_batches, read_documents
+from propensity.llm.common import fold, read_documents
+from propensity.session import job_dir
 
-VOCABULARY = 65_000
+LONGEST = 3
 LARGEST_DISCOUNTED = 5
-SPREAD_CONTEXTS = 1_024
-CACHE_WORDS = 300_000
-DOCS_AT_ONCE = 2_000
-#: A partition gets about this many word pairs at most, however few shuffle partitions the session sets.
-PAIRS_PER_PART = 4_000_000
+BLOCK_TOKENS = 500_000
+#: A partition adds up about this many keys at most, however few shuffle partitions the session sets.
+KEYS_PER_PART = 2_000_000
 #: Stands for the end of a text, as a token and as the context of its first word; no word holds white space.
 END = b"\n"
-_POSTINGS = "part int, rare boolean, docs binary, held binary, sizes binary, keys binary"
-
-
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
+_BLOCKS = "docs array<long>, held array<boolean>, sizes array<long>, words binary, codes binary"
+_REQUESTS = "part int, block long, size int, keys binary, amounts binary"
+_ANSWERS = "block long, size int, part int, sums binary, kinds array<double>"
 
 
-@dataclass
-class Vocabulary:
-    """Hashes and training counts of the numbered words, and the totals over all words."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    words: int
-    single: int
-
-    @property
-    def rare(self) -> int:
-        return len(self.hashes)
-
-    @property
-    def rare_tokens(self) -> int:
-        return self.tokens - int(self.counts.sum())
-
-    def shares(self) -> np.ndarray:
-        """Frequency of each numbered word and, last, of the rare class, which is never empty."""
-        counts = np.append(self.counts, max(self.rare_tokens, 1)).astype(float)
-        return counts / counts.sum()
-
-    def rare_log(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of rare words within their class; all unseen words count as one."""
-        unseen = max(self.single, 1) / (max(self.single, 1) + max(self.rare_tokens, 1))
-        seen = (1 - unseen) / max(self.rare_tokens, 1)
-        return np.log10(np.where(counts > 0, counts * seen, unseen))
-
-    def base_log(self, counts: np.ndarray) -> np.ndarray:
-        """log10 frequency of words on their own with one added to every count."""
-        return np.log10((counts + 1) / (self.tokens + self.words + 1))
-
-
-class WordNumbers(dict):
-    """Number of each word, found by hash; remembers a bounded set of words."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.numbers = {h: i for i, h in enumerate(vocabulary.hashes.tolist())}
-        self.rare = vocabulary.rare
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHE_WORDS:
-            self.clear()
-        self[word] = number = self.numbers.get(_hash(word), self.rare)
-        return number
-
-
-def learn_vocabulary(training: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """Count all words of the training texts."""
-    def rows(batch: pa.RecordBatch) -> list:
-        hashes = [np.array([_hash(w) for w in (*text.lower().split(), END)], dtype=np.uint64)
-                  for text in batch["text"].cast(pa.binary()).to_pylist()]
-        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        return [words.view(np.int64), counts]
-
-    counts = (map_batches(id_and_text(training).select("text"), rows, "word long, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).toArrow()
-    counts.unpersist()
-    return Vocabulary(top["word"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(np.int64), *total)
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First place and length of each run of equal values."""
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
-    return starts, np.diff(starts, append=len(values))
-
-
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Partition of each key by a mixed hash."""
-    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-
-
-def _deal(keys: np.ndarray, parts: np.ndarray, docs: np.ndarray, ids: np.ndarray, held: np.ndarray, rare: bool) -> list:
-    """One row per partition with the keys that go there, document by document."""
-    order = np.argsort(parts, kind="stable")
-    keys, parts, docs = keys[order], parts[order], docs[order]
-    rows = []
-    for start, size in zip(*_runs(parts)):
-        own = docs[start:start + size]
-        at, sizes = _runs(own)
-        rows.append((int(parts[start]), rare, ids[own[at]].tobytes(), held[own[at]].tobytes(),
-                     sizes.astype(np.uint32).tobytes(), keys[start:start + size].tobytes()))
-    return rows
-
-
-def _postings(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
-    """Word pairs (context number * 65,536 + word number) and rare words of all documents, by partition.
-
-    Pairs go by context, those of the rare class and the most frequent contexts by the pair itself.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    worker: dict = {}
-
-    def rows(batch: pa.RecordBatch) -> list:
-        if not worker:
-            worker["numbers"] = WordNumbers(shared.value)
-        numbers, rare = worker["numbers"], shared.value.rare
-        end = numbers[END]
-        codes, hashes, sizes, rare_sizes = [], [], [], []
-        for text in batch["text"].cast(pa.binary()).to_pylist():
-            words = text.lower().split()
-            own = [end, *map(numbers.__getitem__, words), end]
-            unknown = [_hash(w) for w, number in zip(words, own[1:]) if number == rare]
-            codes.append(np.array(own, dtype=np.uint32))
-            hashes += unknown
-            sizes.append(len(own) - 1)
-            rare_sizes.append(len(unknown))
-        pairs = np.concatenate([(c[:-1] << 16) | c[1:] for c in codes])
-        context = pairs >> 16
-        frequent = (context < SPREAD_CONTEXTS) | (context == rare)
-        words = np.array(hashes, dtype=np.uint64)
-        every = np.arange(len(sizes))
-        ids, held = batch["key"].to_numpy(), batch["held"].to_numpy(zero_copy_only=False)
-        out = _deal(pairs, _part(np.where(frequent, pairs, context), parts), np.repeat(every, sizes), ids, held, False)
-        out += _deal(words, _part(words, parts), np.repeat(every, rare_sizes), ids, held, True)
-        return [pa.array(c, k) for c, k in zip(zip(*out), (pa.int32(), pa.bool_(), *[pa.binary()] * 4))]
-
-    return map_batches(docs, rows, _POSTINGS, at_once=DOCS_AT_ONCE).repartitionById(parts, F.col("part"))
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> dict[bool, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys of a partition with document and holdout flag, for word pairs (False) and rare words (True)."""
-    found: dict[bool, list] = {False: [], True: []}
-    for batch in batches:
-        for _, rare, docs, held, sizes, keys in zip(*(c.to_pylist() for c in batch.columns)):
-            sizes = np.frombuffer(sizes, np.uint32)
-            found[rare].append((np.frombuffer(keys, np.uint64 if rare else np.uint32),
-                                np.repeat(np.frombuffer(docs, np.int64), sizes),
-                                np.repeat(np.frombuffer(held, np.bool_), sizes)))
-    return {rare: tuple(map(np.concatenate, zip(*rows))) for rare, rows in found.items() if rows}
-
-
-def _training_counts(keys: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the place of each key among them, and how often training documents have them."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    return distinct, where, np.bincount(where, weights=~held, minlength=len(distinct)).astype(np.int64)
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit keys of n-grams from the keys of their contexts and last words."""
+    mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(31))
 
 
 def good_turing(kinds: np.ndarray) -> np.ndarray:
-    """Factor for counts 1 to LARGEST_DISCOUNTED; ``kinds[r]`` is how many pairs occur r times.
+    """Factor for counts 1 to LARGEST_DISCOUNTED; ``kinds[r]`` is how many n-grams occur r times.
 
     Where the counts of counts are too thin for Good-Turing, a constant is
     subtracted from each count instead.
@@ -199,45 +66,216 @@ def good_turing(kinds: np.ndarray) -> np.ndarray:
     return factors
 
 
+class Counts:
+    """How often n-grams of one length occur: all together, distinct ones, and those of each small count."""
+
+    def __init__(self, kinds: np.ndarray):
+        self.tokens, self.distinct = float(kinds[0]), float(kinds[1])
+        self.kinds = np.append(0.0, kinds[2:])
+        self.factors = np.append(1.0, good_turing(self.kinds))
+
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        """Discount factor of each count."""
+        return self.factors[np.where(counts <= LARGEST_DISCOUNTED, counts, 0).astype(np.int64)]
+
+    @staticmethod
+    def of(counts: np.ndarray) -> np.ndarray:
+        small = np.bincount(counts[counts <= LARGEST_DISCOUNTED + 1].astype(np.int64), minlength=LARGEST_DISCOUNTED + 2)
+        return np.concatenate([[counts.sum(), np.count_nonzero(counts)], small[1:]]).astype(float)
+
+
+def normalised(total: np.ndarray, kept: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Divisor of the counts after each context and weight of the words unseen there.
+
+    ``kept`` sums the discounted counts and ``below`` the shorter-context
+    probabilities of the words seen. A context without a discounted count sets
+    aside one occurrence; after a context never seen, the shorter one decides.
+    """
+    divisor = np.where(total - kept < 1e-6, total + 1, total)
+    return divisor, np.where(total > 0, (1 - kept / divisor) / np.maximum(1 - below, 1e-12), 1.0)
+
+
 @dataclass
-class KatzModel:
-    """What a partition needs beside its own counts to score pairs."""
-
-    vocabulary: Vocabulary
-    factors: np.ndarray
-    totals: np.ndarray
-    backoff: np.ndarray
-
-    def pair_log(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of the second word of each pair after the first."""
-        context, word = pairs >> 16, pairs & 0xFFFF
-        factor = np.append(1.0, self.factors)[np.where(counts <= LARGEST_DISCOUNTED, counts, 0)]
-        seen = factor * counts / self.totals[context]
-        return np.log10(np.where(counts > 0, seen, self.backoff[context] * self.vocabulary.shares()[word]))
-
-
-def _context_sums(pairs: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
-    """By context: number of pairs for each count up to one more than discounted, the occurrences of
-    pairs beyond the discount, all occurrences, and the summed frequency of the words seen."""
-    pairs, counts = pairs[counts > 0], counts[counts > 0]
-    contexts, at = np.unique(pairs >> 16, return_inverse=True)
-    add = lambda values: np.bincount(at, weights=values, minlength=len(contexts))
-    return [contexts.astype(np.int64), *[add(counts == r) for r in range(1, LARGEST_DISCOUNTED + 2)],
-            add(counts * (counts > LARGEST_DISCOUNTED)), add(counts), add(shares[pairs & 0xFFFF])]
-
-
-def build_model(vocabulary: Vocabulary, sums: np.ndarray) -> KatzModel:
-    """Discounts and exactly normalised backoff weights from the sums by context (one row each)."""
-    k = LARGEST_DISCOUNTED
-    table = np.zeros((vocabulary.rare + 1, k + 4))
-    table[sums[:, 0].astype(np.int64)] = sums[:, 1:]
-    factors = good_turing(np.append(0, table[:, :k + 1].sum(axis=0)))
-    kept = table[:, :k] @ (factors * np.arange(1, k + 1)) + table[:, k + 1]
-    totals = table[:, k + 2]
-    # a context without discounted pairs sets aside one occurrence for the words it hasn't seen
-    totals = np.where(totals - kept < 1e-6, totals + 1, totals)
-    unseen = np.maximum(1 - table[:, k + 3], 1e-12)
-    return KatzModel(vocabulary, factors, totals, (1 - kept / totals) / unseen)
+class Grams:
+    """The distinct n-grams of one length in a block.
+
+    ``context`` and ``shorter`` number the n-grams one word shorter that leave out
+    the last and the first word; ``number`` tells the n-gram that ends at each of ``places``.
+    """
+
+    keys: np.ndarray
+    places: np.ndarray
+    number: np.ndarray
+    context: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
+class Block:
+    """Documents that are scored together, each led by an END that is only a context."""
+
+    def __init__(self, row: dict):
+        self.docs = row["docs"]
+        sizes = np.array(row["sizes"], dtype=np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
+        self.training = ~np.repeat(np.array(row["held"], dtype=bool), sizes)
+        codes, words = np.frombuffer(row["codes"], np.uint32).astype(np.int64), np.frombuffer(row["words"], np.uint64)
+        self.grams = [Grams(words, np.flatnonzero(place > 0), codes)]
+        for size in range(2, LONGEST + 1):
+            last, places = self.grams[-1], np.flatnonzero(place >= size - 1)
+            _, first, which = np.unique(last.number[places - 1] << 32 | codes[places], return_index=True, return_inverse=True)
+            at = places[first]
+            context, number = last.number[at - 1], np.zeros(len(codes), dtype=np.int64)
+            number[places] = which
+            self.grams.append(Grams(_joined(last.keys[context], words[codes[at]]), places, number, context, last.number[at]))
+
+    def own_counts(self, size: int) -> np.ndarray:
+        """How often each n-gram of a length occurs in the training documents of the block."""
+        grams = self.grams[size - 1]
+        return np.bincount(grams.number[grams.places], weights=self.training[grams.places], minlength=len(grams.keys))
+
+
+class Solver:
+    """Probabilities of a block's n-grams, as far as the answers it has got allow.
+
+    ``asked`` holds the keys and amounts that the next exchange has to add up.
+    """
+
+    def __init__(self, block: Block, answers: list[dict[int, np.ndarray]], model: list[Counts], parts: int):
+        self.block, self.probabilities = block, []
+        if not answers:
+            own = [block.own_counts(size) for size in range(1, LONGEST + 1)]
+            self.asked = {size: (block.grams[size - 1].keys, np.column_stack([n, np.ones(len(n))]))
+                          for size, n in enumerate(own, 1)}
+            return
+        found = [in_key_order(g.keys, answers[0].get(size), 2, parts) for size, g in enumerate(block.grams, 1)]
+        self.counts, shared = [f[:, 0] for f in found], [f[:, 1] > 1 for f in found]
+        self.probabilities.append(word_probabilities(self.counts[0], model[0]))
+        for size in range(2, LONGEST + 1):
+            grams, counts, totals = block.grams[size - 1], self.counts[size - 1], self.counts[size - 2]
+            sums = self._following(size, model[size - 1])
+            abroad = np.flatnonzero(shared[size - 2] & (totals > 0))
+            keys = block.grams[size - 2].keys[abroad]
+            if len(answers) < size:
+                self.asked = {size: (keys, sums[abroad])}
+                return
+            sums[abroad] = in_key_order(keys, answers[size - 1].get(size), 2, parts)
+            divisor, weight = normalised(totals, *sums.T)
+            seen = model[size - 1].discounted(counts) * counts / divisor[grams.context]
+            self.probabilities.append(
+                np.where(counts > 0, seen, weight[grams.context] * self.probabilities[-1][grams.shorter]))
+
+    def _following(self, size: int, model: Counts) -> np.ndarray:
+        """By context: discounted counts and shorter-context probabilities of the words seen after it.
+
+        Every occurrence adds its share, so that the sum over all blocks counts each n-gram once.
+        """
+        grams, counts = self.block.grams[size - 1], self.counts[size - 1]
+        number = grams.number[grams.places[self.block.training[grams.places]]]
+        shares = (model.discounted(counts[number]), self.probabilities[-1][grams.shorter[number]] / counts[number])
+        contexts = len(self.block.grams[size - 2].keys)
+        return np.column_stack([np.bincount(grams.context[number], weights=s, minlength=contexts) for s in shares])
+
+    def scores(self, words: Counts) -> list[np.ndarray]:
+        """By document: tokens, known tokens, base score and log10 probability."""
+        block, counts = self.block, self.counts[0]
+        codes = block.grams[0].number
+        columns = np.zeros((4, len(codes)))
+        places = block.grams[0].places
+        base = np.log10((counts + 1) / (words.tokens + words.distinct + 1))
+        columns[:3, places] = np.ones(len(places)), (counts > 0)[codes[places]], base[codes[places]]
+        for grams, chance in zip(block.grams[1:], self.probabilities[1:]):
+            columns[3, grams.places] = np.log10(chance)[grams.number[grams.places]]
+        return [np.add.reduceat(column, block.starts) for column in columns]
+
+
+def word_probabilities(counts: np.ndarray, model: Counts) -> np.ndarray:
+    """Probability of words on their own; all words unseen in training count as one."""
+    r = np.arange(1, LARGEST_DISCOUNTED + 1)
+    kept = model.tokens - ((1 - model.factors[1:]) * r * model.kinds[r]).sum()
+    divisor, unseen = normalised(np.array([max(model.tokens, 1.0)]), np.array([kept]), np.zeros(1))
+    return np.where(counts > 0, model.discounted(counts) * counts / divisor, unseen)
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Partition of each key, and the order that brings those of a partition together."""
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    return part, np.argsort(part, kind="stable")
+
+
+def in_key_order(keys: np.ndarray, sums: bytes | None, width: int, parts: int) -> np.ndarray:
+    """Sums that came back partition by partition, in the order of the keys that were sent."""
+    result = np.zeros((len(keys), width))
+    if sums:
+        result[_by_part(keys, parts)[1]] = np.frombuffer(sums).reshape(-1, width)
+    return result
+
+
+def _requests(block: int, asked: dict, parts: int) -> Iterator[tuple]:
+    for size, (keys, amounts) in asked.items():
+        part, order = _by_part(keys, parts)
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        for own in np.split(order, starts[1:]) if len(starts) else ():
+            yield int(part[own[0]]), block, size, keys[own].tobytes(), amounts[own].tobytes()
+
+
+def _batch(rows: list[tuple], like: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), like)], schema=like)
+
+
+_REQUEST_TYPES = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("size", pa.int32()),
+                            ("keys", pa.binary()), ("amounts", pa.binary())])
+_ANSWER_TYPES = pa.schema([("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()),
+                           ("sums", pa.binary()), ("kinds", pa.list_(pa.float64()))])
+_BLOCK_TYPES = pa.schema([("docs", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+                          ("words", pa.binary()), ("codes", pa.binary())])
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer every request of a partition with the sums of its keys over all requests.
+
+    The first answer for each n-gram length also tells how many keys have which first sum.
+    """
+    by_size = defaultdict(list)
+    for batch in batches:
+        for row in batch.to_pylist():
+            by_size[row["size"]].append((row["block"], row["part"], np.frombuffer(row["keys"], np.uint64),
+                                         np.frombuffer(row["amounts"])))
+    for size, rows in by_size.items():
+        distinct, at = np.unique(np.concatenate([keys for *_, keys, _ in rows]), return_inverse=True)
+        amounts = np.concatenate([a for *_, a in rows]).reshape(len(at), -1)
+        sums = np.column_stack([np.bincount(at, weights=column) for column in amounts.T])
+        kinds, start = Counts.of(sums[:, 0]), 0
+        for block, part, keys, _ in rows:
+            answer = sums[at[start:start + len(keys)]].tobytes()
+            yield _batch([(block, size, part, answer, kinds if start == 0 else None)], _ANSWER_TYPES)
+            start += len(keys)
+
+
+def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the words of the texts, block by block; a text is never divided."""
+    def empty() -> tuple:
+        numbers: defaultdict = defaultdict()
+        numbers.default_factory = numbers.__len__
+        return numbers, [], [], [], []
+
+    def packed() -> pa.RecordBatch:
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], dtype=np.uint64)
+        return _batch([(docs, held, [len(c) for c in codes], hashes.tobytes(), np.concatenate(codes).tobytes())], _BLOCK_TYPES)
+
+    numbers, docs, held, codes, tokens = *empty()[:4], 0
+    for batch in batches:
+        for doc_id, text, out in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["held"].to_pylist()):
+            words = (END, *text.as_py().lower().split(), END)
+            codes.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            docs.append(doc_id)
+            held.append(out)
+            tokens += len(words)
+            if tokens >= BLOCK_TOKENS:
+                yield packed()
+                numbers, docs, held, codes, tokens = *empty()[:4], 0
+    if docs:
+        yield packed()
 
 
 def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -245,78 +283,73 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Words are runs without ASCII white space, A-Z in lower case; the end of a
     text counts as a token. ``n_known`` counts tokens seen in training,
-    ``base_score`` sums their plain frequencies. Null texts count as empty. Rows
-    that share a doc_id are scored as one document.
+    ``base_score`` sums their plain frequencies. Null texts count as empty. Every
+    row is scored for itself, also where rows share a doc_id or have none. The
+    counts are kept as tables in the work folder.
     """
-    spark = docs.sparkSession
-    no_id = -(1 << 63)
-    flagged = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(
-        F.coalesce("doc_id", F.lit(no_id)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.coalesce(held_out, F.lit(False)).alias("held"))
-    training = flagged.where("not held")
-    vocabulary = learn_vocabulary(training.withColumnRenamed("key", "doc_id"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.tokens // PAIRS_PER_PART)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    totals = ["n_tokens", "n_known", "base_score", "score"]
-    n_kinds = LARGEST_DISCOUNTED + 1
-    names = ["context", *[f"kind{r}" for r in range(1, n_kinds + 1)], "beyond", "total", "share"]
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gather(batches)
-        if False in found:
-            keys, _, held = found[False]
-            distinct, _, counts = _training_counts(keys, held)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in _context_sums(distinct, counts, shared.value.shares())], names=names)
-
-    by_context = (_postings(training, vocabulary, parts)
-                  .mapInArrow(sums, "context long, " + ", ".join(f"{n} double" for n in names[1:]))
-                  .groupBy("context").agg(*[F.sum(n).alias(n) for n in names[1:]])).toArrow()
-    model = spark.sparkContext.broadcast(
-        build_model(vocabulary, np.column_stack([by_context[n].to_numpy() for n in names])))
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "katz_scores", fresh=True)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        F.coalesce(held_out, F.lit(False)).alias("held"))
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    blocks = stored(texts.mapInArrow(to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    tokens = blocks.agg(F.sum(F.length("codes") / 4)).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(tokens * LONGEST // KEYS_PER_PART))
+    model: list[Counts] = []
+
+    def with_answers(answers: list[DataFrame]) -> DataFrame:
+        """Blocks with what each exchange has told them, partition by partition."""
+        joined = blocks
+        for i, answer in enumerate(answers):
+            told = answer.groupBy("block").agg(
+                F.sort_array(F.collect_list(F.struct("size", "part", "sums"))).alias(f"answer{i}"))
+            joined = joined.join(told, "block", "left")
+        return joined
+
+    def solvers(batches: Iterator[pa.RecordBatch], exchanges: int) -> Iterator[tuple[int, Solver]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                answers = []
+                for name in (f"answer{n}" for n in range(exchanges)):
+                    by_size = defaultdict(list)
+                    for told in row[name] or ():
+                        by_size[told["size"]].append(told["sums"])
+                    answers.append({size: b"".join(sums) for size, sums in by_size.items()})
+                yield row["block"], Solver(Block(row), answers, model, parts)
+
+    answers: list[DataFrame] = []
+    for exchange in range(LONGEST):
+        def ask(batches: Iterator[pa.RecordBatch], exchanges: int = exchange) -> Iterator[pa.RecordBatch]:
+            for block, solver in solvers(batches, exchanges):
+                rows = list(_requests(block, solver.asked, parts))
+                if rows:
+                    yield _batch(rows, _REQUEST_TYPES)
+
+        asked = with_answers(answers).mapInArrow(ask, _REQUESTS)
+        answers.append(stored(asked.repartitionById(parts, F.col("part")).mapInArrow(add_up, _ANSWERS), f"sums{exchange}"))
+        if not model:
+            kinds = np.zeros((LONGEST, LARGEST_DISCOUNTED + 3))
+            for row in (answers[0].select("size", F.posexplode("kinds")).groupBy("size", "pos")
+                        .agg(F.sum("col").alias("n")).collect()):
+                kinds[row["size"] - 1, row["pos"]] = row["n"]
+            model += map(Counts, kinds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums by document over the keys of a partition, packed for the partition that adds them up."""
-        documents, sums_of = [np.zeros(0, dtype=np.int64)], [np.zeros((0, len(totals)))]
-        for rare, (keys, ids, held) in _gather(batches).items():
-            distinct, where, counts = _training_counts(keys, held)
-            known = model.value.vocabulary
-            if rare:
-                base, logs, seen = known.base_log(counts), known.rare_log(counts), counts > 0
-            else:
-                word = distinct & 0xFFFF
-                seen = word < known.rare
-                base = np.where(seen, known.base_log(np.append(known.counts, 0))[word], 0)
-                logs = model.value.pair_log(distinct, counts)
-            own, at = np.unique(ids, return_inverse=True)
-            tokens = np.zeros(len(own)) if rare else np.bincount(at)
-            documents.append(own)
-            sums_of.append(np.column_stack([tokens, *(np.bincount(at, weights=v[where]) for v in (seen, base, logs))]))
-        ids, values = np.concatenate(documents), np.concatenate(sums_of)
-        target = _part(ids.view(np.uint64), parts)
-        order = np.argsort(target, kind="stable")
-        rows = [(int(target[order[start]]), ids[order[start:start + size]].tobytes(),
-                 values[order[start:start + size]].tobytes()) for start, size in zip(*_runs(target[order]))]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(
-                [("part", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())]))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [row for batch in batches for row in zip(batch["docs"].to_pylist(), batch["sums"].to_pylist())]
-        if packed:
-            ids, at = np.unique(np.frombuffer(b"".join(d for d, _ in packed), np.int64), return_inverse=True)
-            values = np.frombuffer(b"".join(v for _, v in packed)).reshape(-1, len(totals))
-            columns = [np.bincount(at, weights=column) for column in values.T]
+        for _, solver in solvers(batches, LONGEST):
+            n_tokens, n_known, base, total = solver.scores(model[0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), *(pa.array(np.rint(c).astype(np.int64)) for c in columns[:2]), *map(pa.array, columns[2:])],
-                names=["key", *totals])
-
-    return (_postings(flagged, vocabulary, parts)
-            .mapInArrow(score, "part long, docs binary, sums binary")
-            .repartitionById(parts, F.col("part").cast("int"))
-            .mapInArrow(add_up, "key long, n_tokens long, n_known long, base_score double, score double")
-            .select(F.when(F.col("key") != no_id, F.col("key")).alias("doc_id"), "n_tokens", "n_known",
-                    F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+                [pa.array(solver.block.docs, pa.int64()), *(pa.array(n.astype(np.int64)) for n in (n_tokens, n_known)),
+                 pa.array(base), pa.array(total)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return (with_answers(answers)
+            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(int(model[0].tokens)).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,20 +223,54 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert counts.get((0, 1), 0) < 0.02 * counts[0, 0]
 
 
-def test_katz_probabilities_sum_to_one(docs):
-    text = "a b a c a b d b a b c a a b e f a b"
-    words = text.split()
-    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for w in words if words.count(w) > 1))}
-    counts = np.array([words.count(w) for w in numbers])
-    vocabulary = katz.Vocabulary(np.arange(len(numbers), dtype=np.uint64), counts, len(words), len(set(words)), 3)
-    codes = np.array([numbers.get(w, len(numbers)) for w in words], dtype=np.uint32)
-    pairs, seen = np.unique((codes[:-1] << 16) | codes[1:], return_counts=True)
-    model = katz.build_model(vocabulary, np.column_stack(katz._context_sums(pairs, seen, vocabulary.shares())))
-    known = dict(zip(pairs.tolist(), seen.tolist()))
-    for context in range(len(numbers) + 1):
-        every = np.array([(context << 16) | w for w in range(len(numbers) + 1)], dtype=np.uint32)
-        logs = model.pair_log(every, np.array([known.get(int(p), 0) for p in every]))
-        assert (10 ** logs).sum() == pytest.approx(1)
+class PlainKatz:
+    """Katz backoff written out over dictionaries of whole n-grams."""
+
+    def __init__(self, texts):
+        self.counts = [Counter(), Counter(), Counter()]
+        for words in texts:
+            padded = ["\n", *words, "\n"]
+            for size in (1, 2, 3):
+                self.counts[size - 1].update(tuple(padded[i - size + 1:i + 1]) for i in range(max(1, size - 1), len(padded)))
+        self.factors = [katz.good_turing(np.array([0, *(list(c.values()).count(r) for r in range(1, 7))], dtype=float))
+                        for c in self.counts]
+
+    def chance(self, *gram):
+        size, context = len(gram), gram[:-1]
+        if not size:
+            return 1.0
+        seen = {g[-1]: n for g, n in self.counts[size - 1].items() if g[:-1] == context}
+        if not seen:
+            return self.chance(*gram[1:])
+        kept = {w: n * (self.factors[size - 1][n - 1] if n <= 5 else 1) for w, n in seen.items()}
+        total = sum(seen.values())
+        total += total - sum(kept.values()) < 1e-6
+        if gram[-1] in seen:
+            return kept[gram[-1]] / total
+        below = sum(self.chance(*context[1:], w) for w in seen) if context else 0
+        return (1 - sum(kept.values()) / total) / (1 - below) * self.chance(*gram[1:])
+
+    def score(self, words):
+        padded = ["\n", *words, "\n"]
+        return sum(math.log10(self.chance(*padded[max(0, i - 2):i + 1])) for i in range(1, len(padded)))
+
+
+@pytest.mark.parametrize("block, keys", [(60, 50), (1_000_000, 1_000_000)])
+def test_katz_scores_match_brute_force(spark, monkeypatch, block, keys):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(katz, "KEYS_PER_PART", keys)
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(40)]
+    texts = [draw.choices(words, [1 / (i + 1) for i in range(40)], k=draw.randrange(12)) for _ in range(150)]
+    texts += [texts[0]] * 5 + [["never", "seen", "w1", "w2"], []]
+    plain = PlainKatz([t for i, t in enumerate(texts) if i % 5 and i < 155])
+    for context in ((), ("w0",), ("w0", "w1"), ("w3",), ("w1", "w0"), ("never", "w2")):
+        every = [*(g[0] for g in plain.counts[0]), "unknown"]
+        assert sum(plain.chance(*context, w) for w in every) == pytest.approx(1)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in
+             katz.katz_scores(rows, (F.col("doc_id") % 5 == 0) | (F.col("doc_id") >= 155)).collect()}
+    assert found == {i: pytest.approx(plain.score(t)) for i, t in enumerate(texts)}
 
 
 def test_katz_scores_of_odd_texts(docs):
@@ -256,7 +290,8 @@ def test_katz_scores_do_not_depend_on_the_partitions(docs, monkeypatch):
                 katz.katz_scores(docs, F.col("doc_id") == 9).collect()}
 
     few = scores()
-    monkeypatch.setattr(katz, "PAIRS_PER_PART", 50)
+    monkeypatch.setattr(katz, "KEYS_PER_PART", 2_000)
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 300)
     assert scores() == few
 
 
