@@ -11,9 +11,12 @@ as a 64-bit key with its count there, to the partition that adds up this key,
 and gets the total over all blocks back. However frequent a word pair is, a
 block sends it once. The sums that normalise the contexts travel the same way:
 
-1. counts of words, pairs and triples
-2. sums over the words that follow each word
-3. sums over the words that follow each pair; a pair known to one block stays there
+1. counts of words and pairs
+2. sums over the words that follow each word, and counts of triples
+3. sums over the words that follow each pair
+
+What only one block holds needs no exchange: a pair found nowhere else, and every
+triple around it, is settled there.
 """
 
 from __future__ import annotations
@@ -33,9 +36,11 @@ from propensity.session import job_dir
 
 LONGEST = 3
 LARGEST_DISCOUNTED = 5
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 400_000
 #: A partition adds up about this many keys at most, however few shuffle partitions the session sets.
 KEYS_PER_PART = 2_000_000
+#: Rows hold up to megabytes; small row groups bound what a task reads at once.
+ROW_GROUP_BYTES = 16 << 20
 #: Stands for the end of a text, as a token and as the context of its first word; no word holds white space.
 END = b"\n"
 _BLOCKS = "docs array<long>, held array<boolean>, sizes array<long>, words binary, codes binary"
@@ -138,33 +143,49 @@ class Block:
 class Solver:
     """Probabilities of a block's n-grams, as far as the answers it has got allow.
 
-    ``asked`` holds the keys and amounts that the next exchange has to add up.
+    ``asked`` holds, by n-gram length, the keys and amounts that the next exchange has
+    to add up; ``alone`` the counts of n-grams that no other block can hold.
     """
 
-    def __init__(self, block: Block, answers: list[dict[int, np.ndarray]], model: list[Counts], parts: int):
-        self.block, self.probabilities = block, []
+    def __init__(self, block: Block, answers: list[dict[int, bytes]], model: dict[int, Counts], parts: int):
+        self.block, self.probabilities, self.asked, self.alone = block, [], {}, {}
         if not answers:
-            own = [block.own_counts(size) for size in range(1, LONGEST + 1)]
-            self.asked = {size: (block.grams[size - 1].keys, np.column_stack([n, np.ones(len(n))]))
-                          for size, n in enumerate(own, 1)}
+            for size in (1, 2):
+                own = block.own_counts(size)
+                self.asked[size] = (block.grams[size - 1].keys, np.column_stack([own, np.ones(len(own))]))
             return
-        found = [in_key_order(g.keys, answers[0].get(size), 2, parts) for size, g in enumerate(block.grams, 1)]
+        found = [in_key_order(block.grams[size - 1].keys, answers[0].get(size), 2, parts) for size in (1, 2)]
         self.counts, shared = [f[:, 0] for f in found], [f[:, 1] > 1 for f in found]
-        self.probabilities.append(word_probabilities(self.counts[0], model[0]))
+        self.probabilities.append(word_probabilities(self.counts[0], model[1]))
         for size in range(2, LONGEST + 1):
+            answer = answers[size - 1] if len(answers) >= size else None
+            if size < LONGEST:
+                self._count_longer(size + 1, shared, answer, parts)
             grams, counts, totals = block.grams[size - 1], self.counts[size - 1], self.counts[size - 2]
-            sums = self._following(size, model[size - 1])
+            sums = self._following(size, model[size])
             abroad = np.flatnonzero(shared[size - 2] & (totals > 0))
             keys = block.grams[size - 2].keys[abroad]
-            if len(answers) < size:
-                self.asked = {size: (keys, sums[abroad])}
+            if answer is None:
+                self.asked[size - 1] = (keys, sums[abroad])
                 return
-            sums[abroad] = in_key_order(keys, answers[size - 1].get(size), 2, parts)
+            sums[abroad] = in_key_order(keys, answer.get(size - 1), 2, parts)
             divisor, weight = normalised(totals, *sums.T)
-            seen = model[size - 1].discounted(counts) * counts / divisor[grams.context]
+            seen = model[size].discounted(counts) * counts / divisor[grams.context]
             self.probabilities.append(
                 np.where(counts > 0, seen, weight[grams.context] * self.probabilities[-1][grams.shorter]))
 
+    def _count_longer(self, size: int, shared: list[np.ndarray], answer: dict[int, bytes] | None, parts: int) -> None:
+        """Counts of n-grams; other blocks can only add to those whose shorter n-grams they share."""
+        grams, counts, known = self.block.grams[size - 1], self.block.own_counts(size), shared[-1] & (self.counts[-1] > 0)
+        common = known[grams.context] & known[grams.shorter]
+        if answer is None:
+            self.asked[size] = (grams.keys[common], counts[common, None])
+            self.alone[size] = counts[~common]
+        else:
+            counts[common] = in_key_order(grams.keys[common], answer.get(size), 1, parts)[:, 0]
+            self.counts.append(counts)
+            shared.append(common)
+
     def _following(self, size: int, model: Counts) -> np.ndarray:
         """By context: discounted counts and shorter-context probabilities of the words seen after it.
 
@@ -211,8 +232,11 @@ def in_key_order(keys: np.ndarray, sums: bytes | None, width: int, parts: int) -
     return result
 
 
-def _requests(block: int, asked: dict, parts: int) -> Iterator[tuple]:
-    for size, (keys, amounts) in asked.items():
+def _requests(block: int, solver: Solver, parts: int) -> Iterator[tuple]:
+    """One row per partition and n-gram length; a row without keys tells of n-grams counted in the block alone."""
+    for size, counts in solver.alone.items():
+        yield block % parts, block, size, b"", Counts.of(counts).tobytes()
+    for size, (keys, amounts) in solver.asked.items():
         part, order = _by_part(keys, parts)
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         for own in np.split(order, starts[1:]) if len(starts) else ():
@@ -234,21 +258,26 @@ _BLOCK_TYPES = pa.schema([("docs", pa.list_(pa.int64())), ("held", pa.list_(pa.b
 def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer every request of a partition with the sums of its keys over all requests.
 
-    The first answer for each n-gram length also tells how many keys have which first sum.
+    One more row for each n-gram length, of no block, tells how many keys have which first sum.
     """
-    by_size = defaultdict(list)
+    by_size, alone = defaultdict(list), defaultdict(lambda: np.zeros(LARGEST_DISCOUNTED + 3))
     for batch in batches:
         for row in batch.to_pylist():
-            by_size[row["size"]].append((row["block"], row["part"], np.frombuffer(row["keys"], np.uint64),
-                                         np.frombuffer(row["amounts"])))
+            amounts = np.frombuffer(row["amounts"])
+            if row["keys"]:
+                by_size[row["size"]].append((row["block"], row["part"], np.frombuffer(row["keys"], np.uint64), amounts))
+            else:
+                alone[row["size"]] += amounts
+    for size, kinds in alone.items():
+        yield _batch([(None, size, None, None, kinds)], _ANSWER_TYPES)
     for size, rows in by_size.items():
         distinct, at = np.unique(np.concatenate([keys for *_, keys, _ in rows]), return_inverse=True)
         amounts = np.concatenate([a for *_, a in rows]).reshape(len(at), -1)
         sums = np.column_stack([np.bincount(at, weights=column) for column in amounts.T])
-        kinds, start = Counts.of(sums[:, 0]), 0
+        yield _batch([(None, size, None, None, Counts.of(sums[:, 0]))], _ANSWER_TYPES)
+        start = 0
         for block, part, keys, _ in rows:
-            answer = sums[at[start:start + len(keys)]].tobytes()
-            yield _batch([(block, size, part, answer, kinds if start == 0 else None)], _ANSWER_TYPES)
+            yield _batch([(block, size, part, sums[at[start:start + len(keys)]].tobytes(), None)], _ANSWER_TYPES)
             start += len(keys)
 
 
@@ -293,19 +322,20 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                         F.coalesce(held_out, F.lit(False)).alias("held"))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        (frame.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES)
+         .parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
     blocks = stored(texts.mapInArrow(to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
     tokens = blocks.agg(F.sum(F.length("codes") / 4)).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(tokens * LONGEST // KEYS_PER_PART))
-    model: list[Counts] = []
+    model: dict[int, Counts] = {}
 
     def with_answers(answers: list[DataFrame]) -> DataFrame:
         """Blocks with what each exchange has told them, partition by partition."""
         joined = blocks
         for i, answer in enumerate(answers):
-            told = answer.groupBy("block").agg(
+            told = answer.where("block is not null").groupBy("block").agg(
                 F.sort_array(F.collect_list(F.struct("size", "part", "sums"))).alias(f"answer{i}"))
             joined = joined.join(told, "block", "left")
         return joined
@@ -326,29 +356,28 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     for exchange in range(LONGEST):
         def ask(batches: Iterator[pa.RecordBatch], exchanges: int = exchange) -> Iterator[pa.RecordBatch]:
             for block, solver in solvers(batches, exchanges):
-                rows = list(_requests(block, solver.asked, parts))
+                rows = list(_requests(block, solver, parts))
                 if rows:
                     yield _batch(rows, _REQUEST_TYPES)
 
         asked = with_answers(answers).mapInArrow(ask, _REQUESTS)
         answers.append(stored(asked.repartitionById(parts, F.col("part")).mapInArrow(add_up, _ANSWERS), f"sums{exchange}"))
-        if not model:
-            kinds = np.zeros((LONGEST, LARGEST_DISCOUNTED + 3))
-            for row in (answers[0].select("size", F.posexplode("kinds")).groupBy("size", "pos")
-                        .agg(F.sum("col").alias("n")).collect()):
-                kinds[row["size"] - 1, row["pos"]] = row["n"]
-            model += map(Counts, kinds)
+        kinds = {size: np.zeros(LARGEST_DISCOUNTED + 3) for size in ((1, 2), (3,), ())[exchange]}
+        for row in (answers[-1].where(F.col("size").isin(*kinds)).select("size", F.posexplode("kinds"))
+                    .groupBy("size", "pos").agg(F.sum("col").alias("n")).collect() if kinds else ()):
+            kinds[row["size"]][row["pos"]] = row["n"]
+        model |= {size: Counts(found) for size, found in kinds.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, solver in solvers(batches, LONGEST):
-            n_tokens, n_known, base, total = solver.scores(model[0])
+            n_tokens, n_known, base, total = solver.scores(model[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(solver.block.docs, pa.int64()), *(pa.array(n.astype(np.int64)) for n in (n_tokens, n_known)),
                  pa.array(base), pa.array(total)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return (with_answers(answers)
             .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .select("doc_id", "n_tokens", "n_known", F.lit(int(model[0].tokens)).cast("long").alias("train_tokens"),
+            .select("doc_id", "n_tokens", "n_known", F.lit(int(model[1].tokens)).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 
 
