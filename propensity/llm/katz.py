@@ -28,6 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,16 @@ _REQUESTS = "part int, block long, size int, keys binary, amounts binary"
 _ANSWERS = "block long, size int, part int, sums binary, kinds array<double>"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array column by column: most counts are small, most words frequent."""
+    return zstandard.compress(np.ascontiguousarray(values.T).tobytes(), 1)
+
+
+def unpack(packed: bytes, width: int = 1) -> np.ndarray:
+    """Rows of ``width`` numbers from what ``pack`` made of them."""
+    return np.frombuffer(zstandard.decompress(packed)).reshape(width, -1).T
+
+
 def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """64-bit keys of n-grams from the keys of their contexts and last words."""
     mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
@@ -124,7 +135,7 @@ class Block:
         self.starts = np.cumsum(sizes) - sizes
         place = np.arange(sizes.sum()) - np.repeat(self.starts, sizes)
         self.training = ~np.repeat(np.array(row["held"], dtype=bool), sizes)
-        codes, words = np.frombuffer(row["codes"], np.uint32).astype(np.int64), np.frombuffer(row["words"], np.uint64)
+        codes, words = np.frombuffer(zstandard.decompress(row["codes"]), np.uint32).astype(np.int64), np.frombuffer(row["words"], np.uint64)
         self.grams = [Grams(words, np.flatnonzero(place > 0), codes)]
         for size in range(2, LONGEST + 1):
             last, places = self.grams[-1], np.flatnonzero(place >= size - 1)
@@ -147,7 +158,7 @@ class Solver:
     to add up; ``alone`` the counts of n-grams that no other block can hold.
     """
 
-    def __init__(self, block: Block, answers: list[dict[int, bytes]], model: dict[int, Counts], parts: int):
+    def __init__(self, block: Block, answers: list[dict[int, list[bytes]]], model: dict[int, Counts], parts: int):
         self.block, self.probabilities, self.asked, self.alone = block, [], {}, {}
         if not answers:
             for size in (1, 2):
@@ -174,7 +185,7 @@ class Solver:
             self.probabilities.append(
                 np.where(counts > 0, seen, weight[grams.context] * self.probabilities[-1][grams.shorter]))
 
-    def _count_longer(self, size: int, shared: list[np.ndarray], answer: dict[int, bytes] | None, parts: int) -> None:
+    def _count_longer(self, size: int, shared: list[np.ndarray], answer: dict[int, list[bytes]] | None, parts: int) -> None:
         """Counts of n-grams; other blocks can only add to those whose shorter n-grams they share."""
         grams, counts, known = self.block.grams[size - 1], self.block.own_counts(size), shared[-1] & (self.counts[-1] > 0)
         common = known[grams.context] & known[grams.shorter]
@@ -224,23 +235,23 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return part, np.argsort(part, kind="stable")
 
 
-def in_key_order(keys: np.ndarray, sums: bytes | None, width: int, parts: int) -> np.ndarray:
+def in_key_order(keys: np.ndarray, sums: list[bytes] | None, width: int, parts: int) -> np.ndarray:
     """Sums that came back partition by partition, in the order of the keys that were sent."""
     result = np.zeros((len(keys), width))
     if sums:
-        result[_by_part(keys, parts)[1]] = np.frombuffer(sums).reshape(-1, width)
+        result[_by_part(keys, parts)[1]] = np.concatenate([unpack(s, width) for s in sums])
     return result
 
 
 def _requests(block: int, solver: Solver, parts: int) -> Iterator[tuple]:
     """One row per partition and n-gram length; a row without keys tells of n-grams counted in the block alone."""
     for size, counts in solver.alone.items():
-        yield block % parts, block, size, b"", Counts.of(counts).tobytes()
+        yield block % parts, block, size, b"", pack(Counts.of(counts))
     for size, (keys, amounts) in solver.asked.items():
         part, order = _by_part(keys, parts)
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         for own in np.split(order, starts[1:]) if len(starts) else ():
-            yield int(part[own[0]]), block, size, keys[own].tobytes(), amounts[own].tobytes()
+            yield int(part[own[0]]), block, size, keys[own].tobytes(), pack(amounts[own])
 
 
 def _batch(rows: list[tuple], like: pa.Schema) -> pa.RecordBatch:
@@ -263,21 +274,22 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_size, alone = defaultdict(list), defaultdict(lambda: np.zeros(LARGEST_DISCOUNTED + 3))
     for batch in batches:
         for row in batch.to_pylist():
-            amounts = np.frombuffer(row["amounts"])
             if row["keys"]:
-                by_size[row["size"]].append((row["block"], row["part"], np.frombuffer(row["keys"], np.uint64), amounts))
+                keys = np.frombuffer(row["keys"], np.uint64)
+                by_size[row["size"]].append((row["block"], row["part"], keys, row["amounts"]))
             else:
-                alone[row["size"]] += amounts
+                alone[row["size"]] += unpack(row["amounts"])[:, 0]
     for size, kinds in alone.items():
         yield _batch([(None, size, None, None, kinds)], _ANSWER_TYPES)
     for size, rows in by_size.items():
         distinct, at = np.unique(np.concatenate([keys for *_, keys, _ in rows]), return_inverse=True)
-        amounts = np.concatenate([a for *_, a in rows]).reshape(len(at), -1)
+        width = len(zstandard.decompress(rows[0][-1])) // rows[0][-2].nbytes
+        amounts = np.concatenate([unpack(a, width) for *_, a in rows])
         sums = np.column_stack([np.bincount(at, weights=column) for column in amounts.T])
         yield _batch([(None, size, None, None, Counts.of(sums[:, 0]))], _ANSWER_TYPES)
         start = 0
         for block, part, keys, _ in rows:
-            yield _batch([(block, size, part, sums[at[start:start + len(keys)]].tobytes(), None)], _ANSWER_TYPES)
+            yield _batch([(block, size, part, pack(sums[at[start:start + len(keys)]]), None)], _ANSWER_TYPES)
             start += len(keys)
 
 
@@ -290,7 +302,7 @@ def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed() -> pa.RecordBatch:
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], dtype=np.uint64)
-        return _batch([(docs, held, [len(c) for c in codes], hashes.tobytes(), np.concatenate(codes).tobytes())], _BLOCK_TYPES)
+        return _batch([(docs, held, [len(c) for c in codes], hashes.tobytes(), pack(np.concatenate(codes)))], _BLOCK_TYPES)
 
     numbers, docs, held, codes, tokens = *empty()[:4], 0
     for batch in batches:
@@ -327,7 +339,7 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     blocks = stored(texts.mapInArrow(to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
-    tokens = blocks.agg(F.sum(F.length("codes") / 4)).first()[0] or 0
+    tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(tokens * LONGEST // KEYS_PER_PART))
     model: dict[int, Counts] = {}
 
@@ -349,7 +361,7 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                     by_size = defaultdict(list)
                     for told in row[name] or ():
                         by_size[told["size"]].append(told["sums"])
-                    answers.append({size: b"".join(sums) for size, sums in by_size.items()})
+                    answers.append(by_size)
                 yield row["block"], Solver(Block(row), answers, model, parts)
 
     answers: list[DataFrame] = []
