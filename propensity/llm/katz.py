@@ -42,6 +42,8 @@ BLOCK_TOKENS = 400_000
 KEYS_PER_PART = 2_000_000
 #: Rows hold up to megabytes; small row groups bound what a task reads at once.
 ROW_GROUP_BYTES = 16 << 20
+#: Once a table is written, the shuffle files it came from only take up disk.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Stands for the end of a text, as a token and as the context of its first word; no word holds white space.
 END = b"\n"
 _BLOCKS = "docs array<long>, held array<boolean>, sizes array<long>, words binary, codes binary"
@@ -334,8 +336,13 @@ def katz_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                         F.coalesce(held_out, F.lit(False)).alias("held"))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        (frame.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES)
-         .parquet(f"{folder}/{name}"))
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, True)
+        try:
+            (frame.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES)
+             .parquet(f"{folder}/{name}"))
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.parquet(f"{folder}/{name}")
 
     blocks = stored(texts.mapInArrow(to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
