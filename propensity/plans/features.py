@@ -26,7 +26,7 @@ from propensity.operators.rollups import (
 )
 from propensity.operators.versions import latest_versions
 from propensity.session import job_dir
-from propensity.sources.store import replace_table
+from propensity.sources.landing import write_table
 from propensity.sources.tables import KEYS, read_registry, read_table
 
 FEATURE_COLUMNS = [
@@ -145,7 +145,7 @@ def feature_table(cur: dict[str, DataFrame], columns: list[str] = FEATURE_COLUMN
         folder = job_dir(spark, "state_totals", fresh=True)
         read = {"state", "engaged", "n_schools", "n_students", *columns}
         base = out.select(*[c for c in out.columns if c in read]).checkpoint()
-        out = attach_from_totals(base, replace_table(spark, state_totals(base), folder))
+        out = attach_from_totals(base, write_table(state_totals(base), folder))
     return out.select(*[c for c in columns if c in out.columns])
 
 

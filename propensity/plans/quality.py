@@ -128,8 +128,8 @@ def validate_sources_job(spark: SparkSession, root: str, report_dir: str | None
     """Run the quality checks and write the report (to ``report_dir``, else to a
     fresh folder of the work area, since input folders may be read-only)."""
     from propensity.session import job_dir
-    from propensity.sources.store import replace_table
+    from propensity.sources.landing import write_table
 
     raw = {n: read_table(spark, root, n) for n in ("teachers", "schools", "students")}
     report = validate_sources(raw).coalesce(1)
-    return replace_table(spark, report, report_dir or job_dir(spark, "validate_sources", fresh=True))
+    return write_table(report, report_dir or job_dir(spark, "validate_sources", fresh=True))

@@ -35,6 +35,7 @@ from propensity.operators.models import DEFAULTS, MAX_DEPTH, MODELS, SEED, TREE_
 from propensity.plans.features import features, features_from_raw
 from propensity import __version__
 from propensity.session import job_dir, work_dir
+from propensity.sources.landing import write_table
 from propensity.sources.store import CommitConflict, VersionedTable
 
 FOLDS = 5
@@ -619,9 +620,7 @@ def batch_scoring(spark: SparkSession, run: Run, model_path: str | None = None)
     fitted = Fitted.load(spark, model_path or run.final_model_path())
     scored = fitted.transform(run.prepared()).select(
         "teacher_id", F.col("score").cast("double"), F.col("prediction").cast("int"))
-    t = VersionedTable(spark, job_dir(spark, "batch_scores", fresh=True))
-    t.commit(scored)
-    return t.read()
+    return write_table(scored, job_dir(spark, "batch_scores", fresh=True))
 
 
 def batch_scoring_job(spark: SparkSession, root: str) -> DataFrame:
@@ -635,7 +634,6 @@ def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None
     ensemble and the final model on test, and write the result tables; returns
     the run report."""
     from propensity.plans.ingest import ingest_exports
-    from propensity.sources.store import replace_table
     from propensity.sources.tables import read_registry, read_table
 
     out = results_dir or job_dir(spark, "engagement_model_run", fresh=True)
@@ -643,14 +641,14 @@ def engagement_model_run(spark: SparkSession, root: str, results_dir: str | None
     raw = {name: rows.unionByName(ingested[name].withColumnRenamed("exported_at", "export_at").select(*rows.columns))
            for name, rows in read_registry(spark, root).items()}
     run = run_over(spark, features_from_raw(raw))
-    replace_table(spark, select_model(run), f"{out}/selection")
-    replace_table(spark, run.leaderboard(), f"{out}/leaderboard")
-    replace_table(spark, cross_validation_spread(run), f"{out}/cross_validation_spread")
-    replace_table(spark, evaluate_final_model(run), f"{out}/test_confusion")
-    replace_table(spark, run.test_scores(), f"{out}/test_scores")
-    replace_table(spark, MX.roc_curve(run.test_scores()), f"{out}/roc_curve")
-    replace_table(spark, run.importances(), f"{out}/importances")
-    return replace_table(spark, run_report(run), f"{out}/report")
+    write_table(select_model(run), f"{out}/selection")
+    write_table(run.leaderboard(), f"{out}/leaderboard")
+    write_table(cross_validation_spread(run), f"{out}/cross_validation_spread")
+    write_table(evaluate_final_model(run), f"{out}/test_confusion")
+    write_table(run.test_scores(), f"{out}/test_scores")
+    write_table(MX.roc_curve(run.test_scores()), f"{out}/roc_curve")
+    write_table(run.importances(), f"{out}/importances")
+    return write_table(run_report(run), f"{out}/report")
 
 
 def engagement_model_run_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Current-state tables kept by merging export batches into versioned stores.
-
-Rows are merged into the stored table with ``latest_versions``: per key the row
-with the greatest export_at wins, so a late row never replaces a newer version,
-copies collapse, and applying a batch twice or in another split gives the same
-table. A batch is what one delivery holds of a UTC export month. All batches not
-yet in the store's commit log are merged and logged in one commit, so a stopped
-run resumes without losing or double-applying a batch.
+"""Current-state tables over export batches that are appended as they arrive.
+
+The current state is ``latest_versions`` of all rows appended so far: per key the
+row with the greatest export_at wins, so a late row never replaces a newer
+version, copies collapse, and a batch that is applied twice or in another split
+gives the same table. A batch is what one delivery holds of a UTC export month.
+A new batch costs one write of its own rows; nothing stored is written again.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from propensity.functions.dates import utc_date
 from propensity.operators.versions import latest_versions
 from propensity.plans.features import feature_table
 from propensity.session import job_dir
-from propensity.sources.store import VersionedTable, batch_ids, replace_table
+from propensity.sources.landing import append_batches, batch_ids, loaded_batches, read_or_empty, write_table
 from propensity.sources.tables import KEYS, read_registry, read_table
 
 
@@ -27,16 +26,12 @@ def export_month(col: str = "export_at"):
 
 
 def upsert(spark: SparkSession, rows: DataFrame, key: str, store_root: str) -> DataFrame:
-    """Merge the rows of all batches that are new to the store; return the table."""
-    table = VersionedTable(spark, store_root)
-    applied = set(table.applied())
-    new = {month: batch for month, batch in batch_ids(rows, export_month()).items() if batch not in applied}
-    current = table.read()
-    if new or current is None:
-        batch = rows.where(export_month().isin(list(new)))
-        both = batch if current is None else current.unionByName(batch)
-        table.commit(latest_versions(both, key), new.values())
-    return table.read().select(*rows.columns)
+    """Append the rows of all batches that are new to the store; return the current state."""
+    loaded = loaded_batches(spark, store_root)
+    new = {month: batch for month, batch in batch_ids(rows, export_month()).items() if batch not in loaded}
+    if new:
+        append_batches(spark, {"rows": rows.where(export_month().isin(list(new)))}, store_root, new.values())
+    return latest_versions(read_or_empty(spark, f"{store_root}/rows", rows.schema), key).select(*rows.columns)
 
 
 def _upsert_job(spark: SparkSession, root: str, name: str, store_dir: str | None = None) -> DataFrame:
@@ -62,18 +57,17 @@ def upsert_students_job(spark: SparkSession, root: str, store_dir: str | None =
 def build_features_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table from the raw tables, write it, and return it read back."""
     feat = feature_table({n: latest_versions(df, KEYS[n]) for n, df in read_registry(spark, root).items()})
-    return replace_table(spark, feat, out_dir or job_dir(spark, "features", fresh=True))
+    return write_table(feat, out_dir or job_dir(spark, "features", fresh=True))
 
 
 def write_feature_table(spark: SparkSession, feat: DataFrame, target: str) -> DataFrame:
-    """Persist the feature table at ``target`` as one unit and read it back.
+    """Write the feature table to the new folder ``target`` and read it back.
 
-    The new content becomes visible through a single commit file, so a reader
-    never sees a half-written table; the read-back row count is compared with
-    the written one.
+    A table that is already there is left as it is, with an error; the read-back
+    row count is compared with the written one.
     """
     expected = feat.count()
-    back = replace_table(spark, feat, target, rows=expected)
+    back = write_table(feat, target)
     got = back.count()
     if got != expected:
         raise RuntimeError(f"feature table at {target}: wrote {expected} rows, read back {got}")
