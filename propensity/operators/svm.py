@@ -5,12 +5,16 @@ W ~ N(0, 2g), b ~ U(0, 2 pi) (Rahimi and Recht, 2007). A linear soft-margin
 SVM on z (MLlib LinearSVC, objective 1/2|w|^2 + C sum hinge via
 regParam = 1/(C n)) then approximates the kernel machine, and a one-feature
 logistic regression on the margins (Platt scaling) turns margins into
-probabilities. The feature map is a vectorised pandas UDF (one matrix
+probabilities. It learns from margins of rows that the machine giving them wasn't
+fitted on: margins of fitted rows are too wide, and scores would be too sure. The feature map is a vectorised pandas UDF (one matrix
 product per Arrow batch); W and b are D x d numbers fixed by the seed.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
@@ -49,6 +53,10 @@ def fourier_features(df: DataFrame, cols: list[str], W: np.ndarray, b: np.ndarra
     return df.withColumn(out, array_to_vector(rff(F.struct(*[F.col(c) for c in cols]))))
 
 
+#: Parts of the training rows whose margins come from a machine fitted on the other parts.
+CALIBRATION_FOLDS = 3
+
+
 class KernelSVM:
     """fit(train) -> KernelSVMModel; train has label and the feature columns."""
 
@@ -59,14 +67,29 @@ class KernelSVM:
         n = train.count()
         gamma = kernel_gamma(train, self.cols)
         W, b = fourier_weights(len(self.cols), self.components, gamma, self.seed)
-        z = fourier_features(train, self.cols, W, b).cache()
-        svc = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (self.C * n),
-                        standardization=False, maxIter=self.max_iter, tol=1e-6).fit(z)
-        margins = svc.transform(z).select("label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))
+        # rows with equal features share a part, so that none is judged by its copy
+        part = F.pmod(F.xxhash64(*self.cols), F.lit(CALIBRATION_FOLDS))
+        z = fourier_features(train, self.cols, W, b).withColumn("part", part).cache()
+        svc = self._linear(z, n)
+        sizes = {(r.part, r.label): r["count"] for r in z.groupBy("part", "label").count().collect()}
+        parts, labels = {part for part, _ in sizes}, {label for _, label in sizes}
+        if all(sum((part, label) in sizes for part in parts) > 1 for label in labels):
+            others = {part: sum(count for (p, _), count in sizes.items() if p != part) for part in parts}
+            with ThreadPoolExecutor(CALIBRATION_FOLDS) as pool:
+                fits = pool.map(lambda part: self._linear(z.where(F.col("part") != part), others[part]), sorted(parts))
+                judged = [fit.transform(z.where(F.col("part") == part)) for part, fit in zip(sorted(parts), fits)]
+        else:
+            judged = [svc.transform(z)]  # too few rows of a class to hold any out
+        margins = reduce(DataFrame.unionByName, judged).select(
+            "label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("m"))
         platt = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0, maxIter=100).fit(margins)
         z.unpersist()
         return KernelSVMModel(self.cols, W, b, svc, platt)
 
+    def _linear(self, z: DataFrame, n: int) -> LinearSVCModel:
+        return LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (self.C * n),
+                         standardization=False, maxIter=self.max_iter, tol=1e-6).fit(z)
+
 
 class KernelSVMModel:
     def __init__(self, cols, W, b, svc: LinearSVCModel, platt: LogisticRegressionModel):
