@@ -16,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.session import work_dir
@@ -63,10 +63,17 @@ def _search_blocks(queries: DataFrame, rows: DataFrame, blocks: tuple[int, int],
                    choose: Callable[[np.ndarray, int, pa.Table], np.ndarray], k: int) -> DataFrame:
     """Score the entries that ``choose`` picks for each query in each block of rows; keep the k best."""
     query_blocks, row_blocks = blocks
-    left = (queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
-            .withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))))
-    right = (rows.withColumnRenamed("vector", "row_vector").withColumn("row_block", F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks)))
-             .withColumn("query_block", F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)"))))
+
+    def own(key: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("long")
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    # Equal numbers of different types go to different partitions, where blocks would not meet.
+    left = queries.withColumn("query_block", own("query_id", query_blocks)).withColumn("row_block", each(row_blocks))
+    right = (rows.withColumnRenamed("vector", "row_vector").withColumn("row_block", own("vec_id", row_blocks))
+             .withColumn("query_block", each(query_blocks)))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []

@@ -319,3 +319,16 @@ def test_top_scores_match_brute_force(spark, monkeypatch):
     assert top_scores.top_scores(table.limit(0), table.limit(0)).count() == 0
     few = table.where("vec_id < 3")
     assert top_scores.top_scores(few, few).count() == 6
+
+
+def test_top_scores_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "BLOCK", 20)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        table = spark.range(100).select(F.col("id").alias("vec_id"), F.array("id").alias("vector"))
+        found = top_scores.top_scores(table.where("vec_id in (0, 50)"), table).where("query_id = 50")
+        assert [r.vec_id for r in found.orderBy("rank").collect()] == [99, 98, 97, 96, 95]
+    finally:
+        spark.conf.set(setting, before)
