@@ -273,6 +273,18 @@ def test_katz_scores_match_brute_force(spark, monkeypatch, block, keys):
     assert found == {i: pytest.approx(plain.score(t)) for i, t in enumerate(texts)}
 
 
+def test_katz_scores_leave_less_than_the_texts_on_disk(spark, monkeypatch, tmp_path):
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(20_000)], k=500)) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    rows.write.parquet(str(tmp_path / "texts"))
+    monkeypatch.setattr(katz, "job_dir", lambda *_, **__: str(tmp_path / "scores"))
+    assert katz.katz_scores(spark.read.parquet(str(tmp_path / "texts")), F.lit(False)).count() == 300
+    texts, kept = (sum(f.stat().st_size for f in (tmp_path / name).rglob("*.parquet")) for name in ("texts", "scores"))
+    assert kept < texts
+
+
 def test_katz_scores_of_odd_texts(docs):
     rows = {r.doc_id: r for r in katz.katz_scores(docs, F.col("doc_id") == 9).collect()}
     counts = Counter(w for r in docs.where("doc_id <> 9").collect() for w in [*(r.text or "").lower().split(), "\n"])
